@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import exact_ratio
+from tillroll.functions.exact import exact_ratio, ratio_sql
 from tillroll.functions.text import month_index, month_index_label, month_label
 from tillroll.operators import populations as P
 from tillroll.operators.ranking import global_rank, tile_of_rank
@@ -192,3 +192,88 @@ def multi_country_customers(t: RetailTables) -> DataFrame:
         F.count_distinct("country_id").alias("countries"), F.count(F.lit(1)).alias("invoices")
     )
     return per_customer.where(F.col("countries") > 1)
+
+
+# Reference SQL (DuckDB) stating what each report returns, over views named
+# after the tables.  The tests compare the Spark reports with these.
+_LIVE_REG = "(SELECT * FROM invoices WHERE is_cancelled = 0 AND customer_id IS NOT NULL)"
+_SALES_REG = """(SELECT l.*, i.customer_id, i.invoice_date FROM invoice_items l
+    JOIN invoices i ON l.invoice_no = i.invoice_no
+    WHERE i.is_cancelled = 0 AND l.quantity > 0 AND l.unit_price > 0 AND i.customer_id IS NOT NULL)"""
+_LTV = f"""(SELECT customer_id, CAST(sum(line_total) AS DECIMAL(20,2)) AS ltv
+    FROM {_SALES_REG} GROUP BY customer_id)"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = """
+SELECT strftime(first_seen_at, '%Y-%m') AS cohort_month, count(*) AS new_customers
+FROM customers GROUP BY 1 ORDER BY 1
+"""
+
+PURCHASE_FREQUENCY_SQL = f"""
+WITH n AS (SELECT customer_id, count(*) AS n FROM {_LIVE_REG} GROUP BY customer_id),
+s AS (SELECT CASE WHEN n = 1 THEN '1 order (one-time)' WHEN n <= 5 THEN '2-5 orders'
+                  WHEN n <= 10 THEN '6-10 orders' ELSE '11+ orders' END AS segment,
+             count(*) AS customers, min(n) AS lo FROM n GROUP BY 1)
+SELECT segment, customers, {ratio_sql("customers", "sum(customers) OVER ()", multiplier=100)} AS pct
+FROM s ORDER BY lo
+"""
+
+TOP_CUSTOMERS_BY_LTV_SQL = f"""
+WITH s AS (SELECT customer_id, count(DISTINCT invoice_no) AS total_orders,
+                  CAST(sum(quantity) AS BIGINT) AS total_units, CAST(sum(line_total) AS DECIMAL(20,2)) AS ltv
+           FROM {_SALES_REG} GROUP BY customer_id)
+SELECT s.customer_id, c.name AS country, s.total_orders, s.total_units, s.ltv,
+       {ratio_sql("s.ltv", "s.total_orders")} AS avg_order_value
+FROM s JOIN customers cu ON s.customer_id = cu.customer_id JOIN countries c ON cu.country_id = c.country_id
+ORDER BY s.ltv DESC, s.customer_id ASC LIMIT 20
+"""
+
+ORDER_GAP_STATS_SQL = f"""
+WITH g AS (SELECT customer_id,
+                  date_diff('day', CAST(lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS DATE),
+                            CAST(invoice_date AS DATE)) AS gap
+           FROM {_LIVE_REG})
+SELECT {ratio_sql("sum(gap)", "count(gap)", places=1)} AS avg_days_between_orders,
+       CAST(min(gap) AS BIGINT) AS min_days, CAST(max(gap) AS BIGINT) AS max_days,
+       count(DISTINCT customer_id) FILTER (WHERE gap IS NOT NULL) AS customers_with_repeat
+FROM g
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, year(invoice_date) * 12 + month(invoice_date) - 1 AS m FROM {_LIVE_REG}),
+c AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort FROM a)
+SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_month,
+       count(*) FILTER (WHERE m = cohort) AS cohort_size,
+       count(*) FILTER (WHERE m - cohort = 0) AS month_0, count(*) FILTER (WHERE m - cohort = 1) AS month_1,
+       count(*) FILTER (WHERE m - cohort = 2) AS month_2, count(*) FILTER (WHERE m - cohort = 3) AS month_3
+FROM c GROUP BY cohort ORDER BY cohort_month
+"""
+
+RANK_CUSTOMERS_BY_LTV_SQL = f"""
+SELECT customer_id, ltv, row_number() OVER (ORDER BY ltv DESC, customer_id ASC) AS ltv_rank,
+       CAST(ntile(10) OVER (ORDER BY ltv DESC, customer_id ASC) AS INTEGER) AS decile
+FROM {_LTV}
+"""
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH r AS (SELECT ltv, ntile(10) OVER (ORDER BY ltv DESC, customer_id ASC) AS d FROM {_LTV}),
+s AS (SELECT CASE WHEN d = 1 THEN 'Top 10%' ELSE 'Bottom 90%' END AS segment, count(*) AS customers,
+             CAST(sum(ltv) AS DECIMAL(20,2)) AS total_revenue FROM r GROUP BY 1)
+SELECT segment, customers, total_revenue,
+       {ratio_sql("total_revenue", "sum(total_revenue) OVER ()", multiplier=100)} AS revenue_pct
+FROM s
+"""
+
+CUSTOMER_PROFILE_SQL = f"""
+SELECT cu.customer_id, co.name AS country, cu.first_seen_at,
+       (SELECT count(*) FROM invoices i WHERE i.customer_id = cu.customer_id AND i.is_cancelled = 0) AS orders,
+       (SELECT count(*) FROM invoices i WHERE i.customer_id = cu.customer_id AND i.is_cancelled = 1) AS cancellations,
+       (SELECT max(invoice_date) FROM invoices i WHERE i.customer_id = cu.customer_id AND i.is_cancelled = 0) AS last_order,
+       CAST(coalesce(l.ltv, 0) AS DECIMAL(20,2)) AS ltv
+FROM customers cu LEFT JOIN countries co ON cu.country_id = co.country_id
+LEFT JOIN {_LTV} l ON l.customer_id = cu.customer_id
+"""
+
+MULTI_COUNTRY_CUSTOMERS_SQL = f"""
+SELECT customer_id, count(DISTINCT country_id) AS countries, count(*) AS invoices
+FROM {_LIVE_REG} GROUP BY customer_id HAVING count(DISTINCT country_id) > 1
+"""

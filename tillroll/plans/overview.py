@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import exact_ratio
+from tillroll.functions.exact import exact_ratio, ratio_sql
 from tillroll.functions.text import fold, month_label
 from tillroll.operators import populations as P
 from tillroll.plans.common import country_names, share_of_total, top
@@ -127,3 +127,87 @@ def frequent_customers(t: RetailTables, more_than: int = 20) -> DataFrame:
     return per_customer.where(F.col("order_count") > more_than).orderBy(
         F.col("order_count").desc(), F.col("customer_id").asc()
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns, over views named
+# after the tables.  The tests compare the Spark reports with these.
+_LIVE = "(SELECT * FROM invoices WHERE is_cancelled = 0)"
+_REAL = "(SELECT DISTINCT upper(stock_code) AS k FROM products WHERE is_product = 1)"
+_GOODS = f"""(SELECT i.* FROM invoice_items i
+    WHERE i.quantity > 0 AND i.invoice_no IN (SELECT invoice_no FROM {_LIVE})
+      AND upper(i.stock_code) IN (SELECT k FROM {_REAL}))"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'countries' AS tbl, count(*) AS cnt FROM countries
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'invoices', count(*) FROM invoices
+UNION ALL SELECT 'invoice_items', count(*) FROM invoice_items
+"""
+
+DATE_RANGE_SQL = """
+SELECT min(invoice_date) AS first_order, max(invoice_date) AS last_order,
+       CAST(date_diff('day', CAST(min(invoice_date) AS DATE), CAST(max(invoice_date) AS DATE)) AS INTEGER) AS days_span
+FROM invoices
+"""
+
+CANCELLATION_SHARE_SQL = f"""
+SELECT is_cancelled, invoice_count,
+       {ratio_sql("invoice_count", "sum(invoice_count) OVER ()", multiplier=100)} AS pct
+FROM (SELECT is_cancelled, count(*) AS invoice_count FROM invoices GROUP BY is_cancelled)
+"""
+
+GUEST_SHARE_SQL = f"""
+SELECT customer_type, invoice_count,
+       {ratio_sql("invoice_count", "sum(invoice_count) OVER ()", multiplier=100)} AS pct
+FROM (SELECT CASE WHEN customer_id IS NULL THEN 'Guest' ELSE 'Registered' END AS customer_type,
+             count(*) AS invoice_count
+      FROM invoices GROUP BY 1)
+"""
+
+TOP_COUNTRIES_BY_INVOICES_SQL = f"""
+SELECT c.name AS country, count(*) AS invoice_count
+FROM {_LIVE} i JOIN countries c ON i.country_id = c.country_id
+GROUP BY c.name ORDER BY invoice_count DESC, country ASC LIMIT 10
+"""
+
+_GOODS_GROUPS = f"""(SELECT upper(stock_code) AS ck, upper(description) AS dk,
+        min(stock_code) AS stock_code, min(description) AS description,
+        CAST(sum(quantity) AS BIGINT) AS total_qty, CAST(sum(line_total) AS DECIMAL(20,2)) AS total_revenue
+    FROM {_GOODS} GROUP BY 1, 2)"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+SELECT stock_code, description, total_qty, total_revenue FROM {_GOODS_GROUPS}
+ORDER BY total_qty DESC, ck ASC NULLS LAST, dk ASC NULLS LAST LIMIT 10
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT stock_code, description, total_revenue, total_qty FROM {_GOODS_GROUPS}
+ORDER BY total_revenue DESC, ck ASC NULLS LAST, dk ASC NULLS LAST LIMIT 10
+"""
+
+MONTHLY_ORDER_TREND_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS invoice_count,
+       count(DISTINCT customer_id) AS active_customers
+FROM {_LIVE} GROUP BY 1 ORDER BY 1
+"""
+
+PRODUCTS_ABOVE_AVERAGE_PRICE_SQL = f"""
+WITH g AS (
+  SELECT upper(stock_code) AS ck, upper(description) AS dk, min(stock_code) AS stock_code,
+         min(description) AS description, {ratio_sql("sum(unit_price)", "count(*)")} AS avg_price
+  FROM invoice_items WHERE unit_price > 0 AND upper(stock_code) IN (SELECT k FROM {_REAL})
+  GROUP BY 1, 2),
+t AS (SELECT sum(unit_price) AS s, count(*) AS n FROM invoice_items WHERE unit_price > 0)
+SELECT stock_code, description, avg_price FROM g, t WHERE avg_price * t.n > t.s
+ORDER BY avg_price DESC, ck ASC NULLS LAST, dk ASC NULLS LAST LIMIT 20
+"""
+
+FREQUENT_CUSTOMERS_SQL = f"""
+SELECT i.customer_id, count(DISTINCT i.invoice_no) AS order_count,
+       CAST(sum(l.line_total) AS DECIMAL(20,2)) AS total_spent
+FROM {_LIVE} i JOIN invoice_items l ON i.invoice_no = l.invoice_no
+WHERE i.customer_id IS NOT NULL
+GROUP BY i.customer_id HAVING count(DISTINCT i.invoice_no) > 20
+ORDER BY order_count DESC, customer_id ASC
+"""

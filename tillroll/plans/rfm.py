@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import exact_ratio
+from tillroll.functions.exact import exact_ratio, ratio_sql
 from tillroll.operators import populations as P
 from tillroll.operators.ranking import global_tile
 from tillroll.plans.common import share_of_total
@@ -151,3 +151,57 @@ def rfm_segment_summary(
 ) -> DataFrame:
     """Per segment: customers, their share, and total and mean lifetime value."""
     return summarize_segments(rfm_segments(t, as_of, rules, sales))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over views named
+# after the tables.  The tests compare the Spark reports with these.
+RFM_BASE_SQL = """(SELECT i.customer_id,
+        CAST(date_diff('day', CAST(max(i.invoice_date) AS DATE),
+             (SELECT CAST(max(invoice_date) AS DATE) + INTERVAL 1 DAY FROM invoices)) AS INTEGER) AS recency,
+        count(DISTINCT i.invoice_no) AS frequency, CAST(sum(l.line_total) AS DECIMAL(20,2)) AS monetary
+    FROM invoice_items l JOIN invoices i ON l.invoice_no = i.invoice_no
+    WHERE i.is_cancelled = 0 AND l.quantity > 0 AND l.unit_price > 0 AND i.customer_id IS NOT NULL
+    GROUP BY i.customer_id)"""
+
+RFM_SCORED_SQL = f"""(SELECT *,
+        CAST(ntile(5) OVER (ORDER BY recency DESC, customer_id) AS INTEGER) AS r_score,
+        CAST(ntile(5) OVER (ORDER BY frequency ASC, customer_id) AS INTEGER) AS f_score,
+        CAST(ntile(5) OVER (ORDER BY monetary ASC, customer_id) AS INTEGER) AS m_score
+    FROM {RFM_BASE_SQL})"""
+
+RFM_SEGMENT_CASE_SQL = """CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score <= 2 THEN 'Recent Customers'
+    WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Potential Loyalists'
+    WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'At Risk'
+    WHEN r_score <= 2 AND f_score >= 3 THEN 'Cant Lose Them'
+    WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+    ELSE 'Need Attention' END"""
+
+RFM_VALUES_SQL = f"""
+SELECT customer_id, recency, frequency, monetary FROM {RFM_BASE_SQL}
+ORDER BY monetary DESC, customer_id ASC LIMIT 20
+"""
+
+RFM_SCORES_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell,
+       {ratio_sql("r_score + f_score + m_score", "3")} AS rfm_avg
+FROM {RFM_SCORED_SQL} ORDER BY rfm_avg DESC, customer_id
+"""
+
+RFM_SEGMENTS_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score,
+       {RFM_SEGMENT_CASE_SQL} AS segment
+FROM {RFM_SCORED_SQL} ORDER BY monetary DESC, customer_id
+"""
+
+RFM_SEGMENT_SUMMARY_SQL = f"""
+WITH s AS (SELECT {RFM_SEGMENT_CASE_SQL} AS segment, count(*) AS customers,
+                  CAST(sum(monetary) AS DECIMAL(20,2)) AS total_revenue
+           FROM {RFM_SCORED_SQL} GROUP BY 1)
+SELECT segment, customers, {ratio_sql("customers", "sum(customers) OVER ()", multiplier=100)} AS customer_pct,
+       total_revenue, {ratio_sql("total_revenue", "customers")} AS avg_ltv
+FROM s ORDER BY total_revenue DESC, segment
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import exact_ratio
+from tillroll.functions.exact import exact_ratio, ratio_sql
 from tillroll.functions.text import fold, month_label
 from tillroll.operators.populations import sales_by_invoice
 from tillroll.plans.common import country_names, share_of_total, top
@@ -180,3 +180,98 @@ def product_return_summary(t: RetailTables) -> DataFrame:
             "return_rate_pct"
         ),
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns, over views named
+# after the tables.  The tests compare the Spark reports with these.
+SALES_LINES_SQL = """(SELECT l.*, i.customer_id, i.country_id, i.invoice_date
+    FROM invoice_items l JOIN invoices i ON l.invoice_no = i.invoice_no
+    WHERE i.is_cancelled = 0 AND l.quantity > 0 AND l.unit_price > 0)"""
+
+REVENUE_SUMMARY_SQL = f"""
+SELECT count(DISTINCT invoice_no) AS total_invoices, count(DISTINCT customer_id) AS total_customers,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS gross_revenue,
+       {ratio_sql("sum(line_total)", "count(*)")} AS avg_line_value
+FROM {SALES_LINES_SQL}
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS month, count(DISTINCT invoice_no) AS invoices,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue,
+       {ratio_sql("sum(line_total)", "count(DISTINCT invoice_no)")} AS aov
+FROM {SALES_LINES_SQL} GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (SELECT strftime(invoice_date, '%Y-%m') AS month, CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
+           FROM {SALES_LINES_SQL} GROUP BY 1),
+p AS (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev_revenue FROM m)
+SELECT month, revenue, prev_revenue,
+       {ratio_sql("revenue - prev_revenue", "prev_revenue", multiplier=100)} AS mom_growth_pct
+FROM p ORDER BY month
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT c.name AS country, count(DISTINCT s.invoice_no) AS invoices,
+                  CAST(sum(s.line_total) AS DECIMAL(20,2)) AS revenue
+           FROM {SALES_LINES_SQL} s JOIN countries c ON s.country_id = c.country_id GROUP BY c.name)
+SELECT country, invoices, revenue,
+       {ratio_sql("revenue", "sum(revenue) OVER ()", multiplier=100)} AS revenue_pct
+FROM c ORDER BY revenue DESC, country ASC LIMIT 15
+"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+SELECT dayname(invoice_date) AS day_of_week, CAST(dayofweek(invoice_date) + 1 AS INTEGER) AS dow_num,
+       count(DISTINCT invoice_no) AS invoices, CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
+FROM {SALES_LINES_SQL} GROUP BY 1, 2 ORDER BY 2
+"""
+
+REVENUE_BY_HOUR_SQL = f"""
+SELECT CAST(hour(invoice_date) AS INTEGER) AS hour_of_day, count(DISTINCT invoice_no) AS invoices,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
+FROM {SALES_LINES_SQL} GROUP BY 1 ORDER BY 1
+"""
+
+CANCELLATION_RATE_BY_COUNTRY_SQL = f"""
+SELECT c.name AS country, count(*) AS total_invoices,
+       count(*) FILTER (WHERE i.is_cancelled = 1) AS cancelled,
+       {ratio_sql("count(*) FILTER (WHERE i.is_cancelled = 1)", "count(*)", multiplier=100)} AS cancel_rate_pct
+FROM invoices i JOIN countries c ON i.country_id = c.country_id
+GROUP BY c.name ORDER BY total_invoices DESC, country ASC LIMIT 15
+"""
+
+QUARTERLY_REVENUE_SQL = f"""
+SELECT CAST(year(invoice_date) AS INTEGER) AS yr, CAST(quarter(invoice_date) AS INTEGER) AS qtr,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
+FROM {SALES_LINES_SQL} GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SALES_BY_INVOICE_SQL = f"""
+SELECT invoice_no, any_value(customer_id) AS customer_id, any_value(country_id) AS country_id,
+       any_value(invoice_date) AS invoice_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue
+FROM {SALES_LINES_SQL} GROUP BY invoice_no
+"""
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT strftime(s.invoice_date, '%Y-%m') AS month, c.name AS country,
+                  count(DISTINCT s.invoice_no) AS invoices, CAST(sum(s.line_total) AS DECIMAL(20,2)) AS revenue
+           FROM {SALES_LINES_SQL} s JOIN countries c ON s.country_id = c.country_id GROUP BY 1, 2)
+SELECT month, country, invoices, revenue,
+       {ratio_sql("revenue", "sum(revenue) OVER (PARTITION BY month)", multiplier=100)} AS month_pct
+FROM c ORDER BY month ASC, revenue DESC, country ASC
+"""
+
+PRODUCT_RETURN_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT min(l.stock_code) AS stock_code,
+         CAST(coalesce(sum(l.quantity) FILTER (WHERE i.is_cancelled = 0 AND l.quantity > 0), 0) AS BIGINT) AS sold_units,
+         CAST(coalesce(-sum(l.quantity) FILTER (WHERE i.is_cancelled = 0 AND l.quantity < 0), 0) AS BIGINT) AS returned_units,
+         CAST(coalesce(-sum(l.quantity) FILTER (WHERE i.is_cancelled = 1 AND l.quantity < 0), 0) AS BIGINT) AS cancelled_units
+  FROM invoice_items l JOIN invoices i ON l.invoice_no = i.invoice_no
+  GROUP BY upper(l.stock_code))
+SELECT stock_code, sold_units, returned_units, cancelled_units,
+       {ratio_sql("returned_units", "sold_units", multiplier=100)} AS return_rate_pct
+FROM p
+"""
