@@ -153,3 +153,148 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return rfm.rfm_segment_summary(_tables(spark, root))
+
+
+# Loading and cleaning.  ``root`` holds raw_lines.parquet next to the tables.
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.clean import standardize_raw
+    from tillroll.schema import read_raw_lines
+
+    return standardize_raw(read_raw_lines(spark, root))
+
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.clean import valid_lines
+
+    return valid_lines(_raw(spark, root))
+
+
+def coerce_types(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.clean import coerce_types as coerce
+
+    return coerce(_raw(spark, root))
+
+
+def drop_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.clean import coerce_types as coerce
+    from tillroll.operators.clean import drop_invalid_lines as drop
+
+    return drop(coerce(_raw(spark, root)))
+
+
+def add_line_total(spark: SparkSession, root: str) -> DataFrame:
+    return _valid(spark, root).select("line_seq", "line_total")
+
+
+def flag_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    return _valid(spark, root).select("line_seq", "is_cancelled")
+
+
+def parse_customer_ids(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.functions.parse import parse_customer_id
+    from pyspark.sql import functions as F
+
+    return _raw(spark, root).select("line_seq", parse_customer_id(F.col("customer_id")).alias("customer_id"))
+
+
+def build_countries(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.normalize import build_countries as build
+
+    return build(_valid(spark, root))
+
+
+def build_customers(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import normalize as N
+
+    valid = _valid(spark, root)
+    return N.build_customers(valid, N.build_countries(valid))
+
+
+def build_products(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.normalize import build_products as build
+
+    return build(_valid(spark, root))
+
+
+def build_invoices(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import normalize as N
+
+    valid = _valid(spark, root)
+    return N.build_invoices(valid, N.build_countries(valid))
+
+
+def build_invoice_items(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.normalize import build_invoice_items as build
+
+    return build(_valid(spark, root))
+
+
+def merge_countries(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import merge as M
+    from tillroll.operators import normalize as N
+
+    return M.merge_countries(_tables(spark, root).countries, N.build_countries(_valid(spark, root)))
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import merge as M
+    from tillroll.plans.load import incoming_customers
+
+    stored = _tables(spark, root)
+    return M.merge_customers(stored.customers, incoming_customers(_valid(spark, root), stored))
+
+
+def merge_products(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import merge as M
+    from tillroll.operators import normalize as N
+
+    return M.merge_products(_tables(spark, root).products, N.build_products(_valid(spark, root)))
+
+
+def merge_invoices(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import merge as M
+    from tillroll.plans.load import incoming_invoices
+
+    stored = _tables(spark, root)
+    return M.merge_invoices(stored.invoices, incoming_invoices(_valid(spark, root), stored))
+
+
+def load_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse from ``root``'s raw export into ``target`` (a new shared folder by default)."""
+    from tillroll.plans.load import load_retail_feed as load
+    from tillroll.session import fresh_dir
+
+    return load(spark, _raw(spark, root), target or fresh_dir(spark, "warehouse"))
+
+
+def append_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge ``root``'s raw export into a copy of ``root``'s warehouse at ``target``.
+
+    The warehouse under ``root`` is left as it is; ``target`` (a new shared
+    folder by default) receives the copy and then the merged rows.
+    """
+    from tillroll.plans.load import append_retail_feed as append
+    from tillroll.plans.load import copy_warehouse
+    from tillroll.session import fresh_dir
+
+    target = target or fresh_dir(spark, "warehouse")
+    copy_warehouse(spark, root, target)
+    return append(spark, _raw(spark, root), target)
+
+
+def write_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from tillroll.session import fresh_dir
+    from tillroll.sources.warehouse import write_tables as write
+
+    return overview.table_row_counts(write(_tables(spark, root), target or fresh_dir(spark, "warehouse")))
+
+
+def write_clustered(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from tillroll.session import fresh_dir
+    from tillroll.sources.warehouse import write_clustered as write
+
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = write(_tables(spark, root), target or fresh_dir(spark, "clustered"), buckets)
+    return overview.table_row_counts(stored)
