@@ -298,3 +298,58 @@ def write_clustered(spark: SparkSession, root: str, target: str | None = None) -
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = write(_tables(spark, root), target or fresh_dir(spark, "clustered"), buckets)
     return overview.table_row_counts(stored)
+
+
+# Data quality.
+
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import audit_constraints as audit
+
+    return audit(_tables(spark, root))
+
+
+def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import orphan_rows_report as orphans
+
+    return orphans(_tables(spark, root))
+
+
+def invalid_line_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the rejected lines with their reasons to a quarantine table and return it read back."""
+    from tillroll.operators.quality import invalid_line_report as report
+    from tillroll.session import fresh_dir
+
+    path = target or fresh_dir(spark, "quarantine")
+    report(_raw(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import duplicate_line_report as report
+
+    return report(_raw(spark, root))
+
+
+def reloaded_item_report(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import reloaded_item_report as report
+
+    return report(_tables(spark, root).invoice_items)
+
+
+def invoice_consistency_report(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import invoice_consistency_report as report
+
+    return report(_valid(spark, root))
+
+
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import late_line_report as report
+
+    return report(_valid(spark, root))
+
+
+def description_variants(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators.quality import description_variants as report
+
+    return report(_tables(spark, root).invoice_items)
