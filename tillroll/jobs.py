@@ -353,3 +353,57 @@ def description_variants(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.operators.quality import description_variants as report
 
     return report(_tables(spark, root).invoice_items)
+
+
+# Streaming.  The raw export at ``root/raw_lines.parquet`` is read as a stream.
+
+
+def _raw_glob(root: str) -> str:
+    """The export's files as a glob, as the file stream source wants a folder or pattern."""
+    return f"{root}/raw_lines*.parquet"
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from tillroll.session import fresh_dir
+    from tillroll.streaming.feed import stored_row_counts
+    from tillroll.streaming.feed import stream_retail_feed as start
+
+    target = target or fresh_dir(spark, "stream-warehouse")
+    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    return stored_row_counts(spark, target)
+
+
+def streaming_monthly_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from tillroll.session import fresh_dir
+    from tillroll.streaming.refresh import streaming_monthly_revenue as start
+
+    target = target or fresh_dir(spark, "stream-monthly")
+    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    return spark.read.parquet(f"{target}/monthly_revenue").orderBy("month")
+
+
+def rfm_incremental_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream ``root``'s export into a copy of ``root``'s warehouse, keeping RFM segments current."""
+    from tillroll.session import fresh_dir
+    from tillroll.streaming.refresh import prepare_refresh_warehouse
+    from tillroll.streaming.refresh import rfm_incremental_refresh as start
+
+    target = target or fresh_dir(spark, "rfm-refresh")
+    prepare_refresh_warehouse(spark, root, target)
+    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    return spark.read.parquet(f"{target}/rfm_segments")
+
+
+def streaming_hourly_revenue_watermark(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from tillroll.session import fresh_dir
+    from tillroll.streaming.hourly import streaming_hourly_revenue_watermark as start
+
+    target = target or fresh_dir(spark, "stream-hourly")
+    _run_to_end(start(spark, _raw_glob(root), f"{target}/hourly", f"{target}/_checkpoint"))
+    return spark.read.parquet(f"{target}/hourly").orderBy("hour_start")
