@@ -407,3 +407,56 @@ def streaming_hourly_revenue_watermark(spark: SparkSession, root: str, target: s
     target = target or fresh_dir(spark, "stream-hourly")
     _run_to_end(start(spark, _raw_glob(root), f"{target}/hourly", f"{target}/_checkpoint"))
     return spark.read.parquet(f"{target}/hourly").orderBy("hour_start")
+
+
+# Approximate reports and learned models.
+
+
+def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_active_customers_by_month(_tables(spark, root))
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_distinct_customers_by_country(_tables(spark, root))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_invoice_value_quantiles(_tables(spark, root))
+
+
+def approx_top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_top_products_by_quantity(_tables(spark, root))
+
+
+def approx_rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_rfm_quintile_scores(_tables(spark, root))
+
+
+def rfm_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import models
+
+    return models.rfm_cluster_segments(_tables(spark, root))
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import models
+
+    return models.churn_risk_model(_tables(spark, root))
+
+
+def run_report_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the twenty-eight reports on ``root``'s warehouse, writing each under ``target``."""
+    from tillroll.plans.suite import run_report_suite as run
+    from tillroll.session import fresh_dir
+
+    return run(_tables(spark, root), target or fresh_dir(spark, "reports"))

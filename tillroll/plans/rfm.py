@@ -83,21 +83,7 @@ def score_rfm(base: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def rfm_scores(t: RetailTables, as_of=None, sales: DataFrame | None = None) -> DataFrame:
-    scored = score_rfm(rfm_base(t, as_of, sales))
-    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        "r_score",
-        "f_score",
-        "m_score",
-        F.concat(
-            F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")
-        ).alias("rfm_cell"),
-        exact_ratio(total, F.lit(3), scale_in=0).alias("rfm_avg"),
-    ).orderBy(F.col("rfm_avg").desc(), F.col("customer_id").asc())
+    return scores_from(score_rfm(rfm_base(t, as_of, sales)))
 
 
 def _within(score: Column, bounds) -> Column:
@@ -120,17 +106,7 @@ def segment_label(rules=SEGMENT_RULES, fallback: str = FALLBACK_SEGMENT) -> Colu
 
 
 def rfm_segments(t: RetailTables, as_of=None, rules=SEGMENT_RULES, sales: DataFrame | None = None) -> DataFrame:
-    scored = score_rfm(rfm_base(t, as_of, sales))
-    return scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        "r_score",
-        "f_score",
-        "m_score",
-        segment_label(rules).alias("segment"),
-    ).orderBy(F.col("monetary").desc(), F.col("customer_id").asc())
+    return segments_from(score_rfm(rfm_base(t, as_of, sales)), rules)
 
 
 def summarize_segments(segments: DataFrame) -> DataFrame:
@@ -205,3 +181,35 @@ SELECT segment, customers, {ratio_sql("customers", "sum(customers) OVER ()", mul
        total_revenue, {ratio_sql("total_revenue", "customers")} AS avg_ltv
 FROM s ORDER BY total_revenue DESC, segment
 """
+
+
+def scores_from(scored: DataFrame) -> DataFrame:
+    """rfm_scores output from already scored customers."""
+    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
+    return scored.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat(
+            F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")
+        ).alias("rfm_cell"),
+        exact_ratio(total, F.lit(3), scale_in=0).alias("rfm_avg"),
+    ).orderBy(F.col("rfm_avg").desc(), F.col("customer_id").asc())
+
+
+def segments_from(scored: DataFrame, rules=SEGMENT_RULES) -> DataFrame:
+    """rfm_segments output from already scored customers."""
+    return scored.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        "r_score",
+        "f_score",
+        "m_score",
+        segment_label(rules).alias("segment"),
+    ).orderBy(F.col("monetary").desc(), F.col("customer_id").asc())
