@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -76,18 +76,59 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
 
-@dataclass(frozen=True)
 class RetailTables:
-    """The five warehouse tables, held together so reports can take one argument."""
-
-    countries: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    invoices: DataFrame
-    invoice_items: DataFrame
+    """The five warehouse tables, held together so reports can take one argument.
+
+    Tables may be given as DataFrames or as loaders that are called on first
+    use, so a report touching two tables never lists or plans the other three.
+    """
+
+    def __init__(
+        self,
+        countries: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        products: DataFrame | None = None,
+        invoices: DataFrame | None = None,
+        invoice_items: DataFrame | None = None,
+        loaders: dict[str, Callable[[], DataFrame]] | None = None,
+    ):
+        given = dict(
+            countries=countries,
+            customers=customers,
+            products=products,
+            invoices=invoices,
+            invoice_items=invoice_items,
+        )
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loaders = loaders or {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    @property
+    def countries(self) -> DataFrame:
+        return self.table("countries")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def invoices(self) -> DataFrame:
+        return self.table("invoices")
+
+    @property
+    def invoice_items(self) -> DataFrame:
+        return self.table("invoice_items")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in TABLE_NAMES}
+        return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -106,7 +147,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str) -> RetailTables:
     """Read the five warehouse tables stored under ``root``."""
-    return RetailTables(**{name: read_table(spark, root, name) for name in TABLE_NAMES})
+    return RetailTables(
+        loaders={name: (lambda n=name: read_table(spark, root, n)) for name in TABLE_NAMES}
+    )
 
 
 def read_raw_lines(spark: SparkSession, root: str) -> DataFrame:
