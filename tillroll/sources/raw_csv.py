@@ -62,6 +62,13 @@ def write_raw_csv(raw: DataFrame, path: str) -> None:
     ordered = raw.orderBy("line_seq").select(
         *[F.col(n).alias(h) for n, h in zip(RAW_FIELDS, CSV_HEADER)]
     )
-    ordered.write.mode("overwrite").option("header", True).option("quote", '"').option(
-        "escape", '"'
-    ).option("emptyValue", "").csv(path)
+    (
+        ordered.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
