@@ -14,16 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def key_range(df: DataFrame, key: str, rows_per_range: int) -> Column:
+    """Fixed-width range index of ``key``, widths from one scalar scan of min, max and count."""
+    stats = df.agg(
+        F.struct(
+            F.min(key).alias("lo"),
+            (F.max(key) - F.min(key) + 1).alias("span"),
+            F.greatest(F.count(F.lit(1)), F.lit(1)).alias("n"),
+        )
+    ).scalar()
+    width = F.greatest(F.lit(1).cast("long"), F.floor(stats["span"] * rows_per_range / stats["n"]).cast("long"))
+    return F.floor((F.col(key) - stats["lo"]) / width).cast("long")
+
+
 def number_by_key(
     df: DataFrame, key: str, out: str, start: int | Column = 1, rows_per_range: int = 1_000_000
 ) -> DataFrame:
     """Add ``out``: ``start`` plus the 0-based position of each row in ascending ``key`` order."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    span = stats.select((F.col("hi") - F.col("lo") + 1).alias("s")).scalar()
-    n = stats.select("n").scalar()
-    width = F.greatest(F.lit(1).cast("long"), F.floor(span * rows_per_range / F.greatest(n, F.lit(1))).cast("long"))
-    ranged = df.withColumn("_range", F.floor((F.col(key) - lo) / width).cast("long"))
+    ranged = df.withColumn("_range", key_range(df, key, rows_per_range))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))

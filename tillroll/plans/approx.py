@@ -83,13 +83,13 @@ def approx_rfm_quintile_scores(t: RetailTables, as_of=None, accuracy: int = QUAN
     base = rfm_base(t, as_of)
     cuts = [0.2, 0.4, 0.6, 0.8]
     points = base.agg(
-        F.percentile_approx("recency", cuts, accuracy).alias("r"),
-        F.percentile_approx("frequency", cuts, accuracy).alias("f"),
-        F.percentile_approx("monetary", cuts, accuracy).alias("m"),
-    )
-    r_cuts = points.select("r").scalar()
-    f_cuts = points.select("f").scalar()
-    m_cuts = points.select("m").scalar()
+        F.struct(
+            F.percentile_approx("recency", cuts, accuracy).alias("r"),
+            F.percentile_approx("frequency", cuts, accuracy).alias("f"),
+            F.percentile_approx("monetary", cuts, accuracy).alias("m"),
+        )
+    ).scalar()
+    r_cuts, f_cuts, m_cuts = points["r"], points["f"], points["m"]
 
     def above(col, arr):
         return sum(F.when(F.col(col) > F.element_at(arr, i), 1).otherwise(0) for i in range(1, 5))

@@ -108,10 +108,9 @@ def products_above_average_price(t: RetailTables, n: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("_lines"),
     ).withColumn("avg_price", exact_ratio(F.col("_price_sum"), F.col("_lines")))
     positive = t.invoice_items.where(F.col("unit_price") > 0)
-    # Two uncorrelated scalar subqueries; avg > S / C is tested as avg * C > S to stay exact.
-    all_sum = positive.agg(F.sum("unit_price")).scalar()
-    all_count = positive.agg(F.count(F.lit(1))).scalar()
-    above = groups.where(F.col("avg_price") * all_count > all_sum)
+    # One uncorrelated scalar subquery; avg > S / C is tested as avg * C > S to stay exact.
+    overall = positive.agg(F.struct(F.sum("unit_price").alias("s"), F.count(F.lit(1)).alias("c"))).scalar()
+    above = groups.where(F.col("avg_price") * overall["c"] > overall["s"])
     ranked = top(above, n, *_product_order(F.col("avg_price")))
     return ranked.select("stock_code", "description", "avg_price")
 

@@ -51,7 +51,9 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     )
     before = F.sum("_rows").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
-    numbered = tagged.join(offsets, ["_file", "_block"])
+    # One row per file split: bounded by input size / spark.sql.files.maxPartitionBytes,
+    # so it is broadcast and the lines themselves are never shuffled.
+    numbered = tagged.join(F.broadcast(offsets), ["_file", "_block"])
     return numbered.select(
         (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_seq"), *RAW_FIELDS
     )
