@@ -48,3 +48,52 @@ def test_purchase_frequency_bucket_bounds(spark):
                      invoices=invoices, invoice_items=t.invoice_items)
     got = [(r["segment"], r["customers"]) for r in customers.purchase_frequency(t).collect()]
     assert got == [("1 order (one-time)", 1), ("2-5 orders", 2), ("6-10 orders", 2), ("11+ orders", 3)]
+
+
+def test_audit_finds_each_planted_violation(spark):
+    # Small made-up tables, each breaking one declared rule.
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillroll.operators.quality import audit_constraints, orphan_rows_report
+
+    ts = dt.datetime(2011, 1, 1, 10, 0)
+    countries = spark.createDataFrame([(1, "Albion"), (1, "albion"), (70000, "X" * 101)], TABLE_SCHEMAS["countries"])
+    customers = spark.createDataFrame([(5, 1, ts), (6, 9, ts), (7, None, None)], TABLE_SCHEMAS["customers"])
+    products = spark.createDataFrame(
+        [("A1", "MUG", 1), ("a1", "MUG", 2), ("B" * 21, None, 1)], TABLE_SCHEMAS["products"]
+    )
+    invoices = spark.createDataFrame(
+        [("1", 5, 1, ts, 0), ("2", None, 1, ts, 0), ("3", 99, 1, ts, 3), (None, 5, 1, ts, 0)],
+        TABLE_SCHEMAS["invoices"],
+    )
+    items = spark.createDataFrame(
+        [(1, "1", "a1", None, 1, Decimal("1.00"), Decimal("1.00")),
+         (2, "404", "A1", None, 1, Decimal("1.00"), Decimal("1.00")),
+         (3, "1", "ZZ", None, 1, Decimal("1.00"), None)],
+        TABLE_SCHEMAS["invoice_items"],
+    )
+    t = RetailTables(countries=countries, customers=customers, products=products, invoices=invoices, invoice_items=items)
+    got = {(r["tbl"], r["rule"]): r["violations"] for r in audit_constraints(t).collect()}
+    expected_nonzero = {
+        ("countries", "pk:country_id"): 2,
+        ("countries", "unique:name"): 2,
+        ("countries", "max_len:name"): 1,
+        ("countries", "range:country_id"): 1,
+        ("customers", "fk:country_id"): 1,
+        ("customers", "not_null:first_seen_at"): 1,
+        ("products", "pk:stock_code"): 2,
+        ("products", "max_len:stock_code"): 1,
+        ("products", "range:is_product"): 1,
+        ("invoices", "pk:invoice_no"): 1,
+        ("invoices", "fk:customer_id"): 1,
+        ("invoices", "not_null:invoice_no"): 1,
+        ("invoices", "range:is_cancelled"): 1,
+        ("invoice_items", "fk:invoice_no"): 1,
+        ("invoice_items", "fk:stock_code"): 1,
+        ("invoice_items", "not_null:line_total"): 1,
+    }
+    assert {k: v for k, v in got.items() if v} == expected_nonzero
+    assert ("invoices", "not_null:customer_id") not in got
+    orphans = orphan_rows_report(t)
+    assert orphans.count() == 4

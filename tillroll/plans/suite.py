@@ -75,3 +75,31 @@ def run_report_suite(t: RetailTables, target: str) -> DataFrame:
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
+
+
+# Reference SQL (DuckDB): the row count of every report, from each report's own reference SQL.
+def _suite_sql() -> str:
+    from tillroll.plans import customers as C
+    from tillroll.plans import overview as O
+    from tillroll.plans import rfm as R
+    from tillroll.plans import sales as S
+
+    names = [
+        "table_row_counts", "date_range", "cancellation_share", "guest_share",
+        "top_countries_by_invoices", "top_products_by_quantity", "top_products_by_revenue",
+        "monthly_order_trend", "products_above_average_price", "frequent_customers",
+        "revenue_summary", "monthly_revenue", "monthly_growth", "revenue_by_country",
+        "revenue_by_weekday", "revenue_by_hour", "cancellation_rate_by_country", "quarterly_revenue",
+        "new_customers_by_month", "purchase_frequency", "top_customers_by_ltv", "order_gap_stats",
+        "cohort_retention", "revenue_concentration", "rfm_values", "rfm_scores", "rfm_segments",
+        "rfm_segment_summary",
+    ]
+    parts = []
+    for name in names:
+        const = f"{name.upper()}_SQL"
+        module = next(m for m in (O, S, C, R) if hasattr(m, const))
+        parts.append(f"SELECT '{name}' AS report, count(*) AS row_count FROM ({getattr(module, const)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+RUN_REPORT_SUITE_SQL = _suite_sql()
