@@ -159,10 +159,10 @@ def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.clean import standardize_raw
+    from tillroll.operators.clean import spread_input, standardize_raw
     from tillroll.schema import read_raw_lines
 
-    return standardize_raw(read_raw_lines(spark, root))
+    return spread_input(standardize_raw(read_raw_lines(spark, root)))
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 
 def key_range(df: DataFrame, key: str, rows_per_range: int) -> Column:
-    """Fixed-width range index of ``key``, widths from one scalar scan of min, max and count."""
+    """Fixed-width range index of ``key``, widths from one scalar scan of min, max and count.
+
+    There are about ``count / rows_per_range`` ranges, and never fewer than
+    four per core, so small inputs still spread over every core.
+    """
+    min_ranges = 4 * df.sparkSession.sparkContext.defaultParallelism
     stats = df.agg(
         F.struct(
             F.min(key).alias("lo"),
             (F.max(key) - F.min(key) + 1).alias("span"),
-            F.greatest(F.count(F.lit(1)), F.lit(1)).alias("n"),
+            F.greatest(F.ceil(F.count(F.lit(1)) / rows_per_range), F.lit(min_ranges)).alias("ranges"),
         )
     ).scalar()
-    width = F.greatest(F.lit(1).cast("long"), F.floor(stats["span"] * rows_per_range / stats["n"]).cast("long"))
+    width = F.greatest(F.lit(1).cast("long"), F.ceil(stats["span"] / stats["ranges"]).cast("long"))
     return F.floor((F.col(key) - stats["lo"]) / width).cast("long")
 
 
