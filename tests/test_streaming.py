@@ -85,3 +85,77 @@ def test_streaming_monthly_revenue_equals_batch_report(spark, data_dir, scratch_
     got = spark.read.parquet(f"{target}/monthly_revenue")
     assert _rows(got) == _rows(expected)
     assert got.agg(F.sum("invoices")).first()[0] > 0
+
+
+def _write_lines(spark, rows, path):
+    from tillroll.schema import RAW_LINES
+
+    spark.createDataFrame(rows, RAW_LINES).coalesce(1).write.parquet(path)
+
+
+def test_watermark_drops_lines_later_than_the_allowance(spark, scratch_dir):
+    # Made-up lines: the second file moves event time on by a day; the third
+    # brings a line for an hour still open; the fourth a line for an hour
+    # the watermark has already closed.
+    from tillroll.streaming.hourly import streaming_hourly_revenue_watermark
+
+    source = f"{scratch_dir}/lines"
+
+    def line(seq, when, qty="1", price="2.00"):
+        return (seq, "500", "A1", "MUG", qty, when, price, "11.0", "Albion")
+
+    batches = [
+        [line(1, "2011-01-03 09:10:00"), line(2, "2011-01-03 09:50:00")],
+        [line(3, "2011-01-04 12:00:00")],
+        [line(5, "2011-01-04 11:30:00"), line(6, "2011-01-05 08:00:00")],
+        [line(4, "2011-01-03 09:40:00"), line(7, "2011-01-05 09:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        _write_lines(spark, rows, f"{source}/part={i}")
+    import glob
+
+    files = sorted(glob.glob(f"{source}/part=*/*.parquet"))
+    flat = f"{scratch_dir}/flat"
+    os.makedirs(flat)
+    for i, f in enumerate(files):
+        dest = f"{flat}/lines_{i}.parquet"
+        os.link(f, dest)
+        os.utime(dest, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = f"{scratch_dir}/hourly"
+    streaming_hourly_revenue_watermark(spark, flat, out, f"{scratch_dir}/ckpt", lateness="2 hours").awaitTermination()
+    rows = {(r["hour_start"].isoformat(), r["lines"]) for r in spark.read.parquet(out).collect()}
+    # 09:00 on the 3rd closed before line 4 arrived, so it keeps its two first lines.
+    assert ("2011-01-03T09:00:00", 2) in rows
+    # 11:00 on the 4th was still open (within two hours of 12:00) when line 5 arrived.
+    assert ("2011-01-04T11:00:00", 1) in rows
+
+
+def test_rfm_refresh_survives_restart_without_loss_or_repeats(spark, data_dir, scratch_dir, export_parts):
+    from tillroll.plans.rfm import rfm_segments
+    from tillroll.streaming.refresh import prepare_refresh_warehouse, rfm_incremental_refresh
+
+    root = f"{data_dir}/sf0.001"
+    warehouse, checkpoint = f"{scratch_dir}/wh", f"{scratch_dir}/ckpt"
+    prepare_refresh_warehouse(spark, root, warehouse)
+    source = f"{scratch_dir}/incoming"
+    os.makedirs(source)
+    for part in export_parts[:2]:
+        os.link(part, f"{source}/{os.path.basename(part)}")
+    rfm_incremental_refresh(spark, source, warehouse, checkpoint).awaitTermination()
+    for part in export_parts[2:]:
+        os.link(part, f"{source}/{os.path.basename(part)}")
+    rfm_incremental_refresh(spark, source, warehouse, checkpoint).awaitTermination()
+
+    merged = read_tables(spark, warehouse)
+    stored = read_tables(spark, root)
+    valid = valid_lines_count(spark, root)
+    assert merged.invoice_items.count() == stored.invoice_items.count() + valid
+    ids = merged.invoice_items.agg(F.countDistinct("item_id"), F.count(F.lit(1))).first()
+    assert ids[0] == ids[1]
+    assert _rows(spark.read.parquet(f"{warehouse}/rfm_segments")) == _rows(rfm_segments(merged))
+
+
+def valid_lines_count(spark, root):
+    from tillroll.operators.clean import valid_lines
+
+    return valid_lines(standardize_raw(read_raw_lines(spark, root))).count()

@@ -14,8 +14,10 @@ def hourly_sales(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Sales lines summed per event-time hour; an hour closes ``lateness`` after later lines arrive.
 
     A sales line has quantity > 0, a positive price once rounded to cents, and
-    an invoice number that does not mark a cancellation.  Lines older than
-    the watermark when they arrive are dropped, as the watermark promises.
+    an invoice number that does not mark a cancellation.  The watermark is the
+    latest event time seen minus ``lateness``; an hour is emitted once the
+    watermark passes its end, and a line older than the watermark of the
+    previous micro-batch is dropped.
     """
     valid = valid_lines(standardize_raw(lines))
     sales = valid.where(
