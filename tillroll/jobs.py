@@ -2,21 +2,45 @@
 
 ``root`` holds one Parquet dataset per table, named ``<table>.parquet``:
 the raw export ``raw_lines`` and the five warehouse tables.  Each function
-reads only what it needs and returns the result as a lazy DataFrame.
+reads only what it needs and returns the result as a DataFrame.  Jobs that
+store tables take an optional ``target`` folder; by default they write to a
+new folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import customers, overview, rfm, sales
-from tillroll.schema import read_tables
+from tillroll.functions.parse import parse_customer_id
+from tillroll.operators import clean, merge, normalize, populations, quality
+from tillroll.plans import approx, customers, load, models, overview, rfm, sales, suite
+from tillroll.schema import RetailTables, read_raw_lines, read_tables
+from tillroll.session import fresh_dir
+from tillroll.sources import warehouse
+from tillroll.streaming import feed, hourly, refresh
 
 
-def _tables(spark: SparkSession, root: str):
+def _tables(spark: SparkSession, root: str) -> RetailTables:
     return read_tables(spark, root)
 
 
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return clean.spread_input(clean.standardize_raw(read_raw_lines(spark, root)))
+
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return clean.valid_lines(_raw(spark, root))
+
+
+def _staged_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines written once to the shared checkpoint folder, for jobs that read them several times."""
+    return load.stage_valid_lines(spark, clean.standardize_raw(read_raw_lines(spark, root)))
+
+
+# Basic reports.
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return overview.table_row_counts(_tables(spark, root))
 
@@ -57,6 +81,9 @@ def frequent_customers(spark: SparkSession, root: str) -> DataFrame:
     return overview.frequent_customers(_tables(spark, root))
 
 
+# Sales reports.
+
+
 def revenue_summary(spark: SparkSession, root: str) -> DataFrame:
     return sales.revenue_summary(_tables(spark, root))
 
@@ -90,9 +117,7 @@ def quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_invoice(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.populations import sales_by_invoice as build
-
-    return build(_tables(spark, root))
+    return populations.sales_by_invoice(_tables(spark, root))
 
 
 def monthly_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +128,9 @@ def product_return_summary(spark: SparkSession, root: str) -> DataFrame:
     return sales.product_return_summary(_tables(spark, root))
 
 
+# Customer reports.
+
+
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return customers.new_customers_by_month(_tables(spark, root))
 
@@ -139,6 +167,9 @@ def multi_country_customers(spark: SparkSession, root: str) -> DataFrame:
     return customers.multi_country_customers(_tables(spark, root))
 
 
+# RFM reports.
+
+
 def rfm_values(spark: SparkSession, root: str) -> DataFrame:
     return rfm.rfm_values(_tables(spark, root))
 
@@ -155,33 +186,20 @@ def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return rfm.rfm_segment_summary(_tables(spark, root))
 
 
-# Loading and cleaning.  ``root`` holds raw_lines.parquet next to the tables.
-
-
-def _raw(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.clean import spread_input, standardize_raw
-    from tillroll.schema import read_raw_lines
-
-    return spread_input(standardize_raw(read_raw_lines(spark, root)))
-
+def run_report_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the twenty-eight reports on ``root``'s warehouse, writing each under ``target``."""
+    return suite.run_report_suite(_tables(spark, root), target or fresh_dir(spark, "reports"))
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.clean import valid_lines
 
-    return valid_lines(_raw(spark, root))
+# Cleaning the raw export (``root/raw_lines.parquet``).
 
 
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.clean import coerce_types as coerce
-
-    return coerce(_raw(spark, root))
+    return clean.coerce_types(_raw(spark, root))
 
 
 def drop_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.clean import coerce_types as coerce
-    from tillroll.operators.clean import drop_invalid_lines as drop
-
-    return drop(coerce(_raw(spark, root)))
+    return clean.drop_invalid_lines(clean.coerce_types(_raw(spark, root)))
 
 
 def add_line_total(spark: SparkSession, root: str) -> DataFrame:
@@ -193,110 +211,83 @@ def flag_cancellations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_customer_ids(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.functions.parse import parse_customer_id
-    from pyspark.sql import functions as F
-
     return _raw(spark, root).select("line_seq", parse_customer_id(F.col("customer_id")).alias("customer_id"))
 
 
-def build_countries(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.normalize import build_countries as build
+# Building the tables.  Builders that read the valid lines more than once
+# read them from a staged copy instead of re-parsing the export each time.
 
-    return build(_valid(spark, root))
 
+def build_countries(spark: SparkSession, root: str) -> DataFrame:
+    return normalize.build_countries(_valid(spark, root))
 
-def build_customers(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import normalize as N
 
-    valid = _valid(spark, root)
-    return N.build_customers(valid, N.build_countries(valid))
+def build_customers(spark: SparkSession, root: str) -> DataFrame:
+    valid = _staged_valid(spark, root)
+    return normalize.build_customers(valid, normalize.build_countries(valid))
 
 
 def build_products(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.normalize import build_products as build
-
-    return build(_valid(spark, root))
+    return normalize.build_products(_valid(spark, root))
 
 
 def build_invoices(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import normalize as N
-
-    valid = _valid(spark, root)
-    return N.build_invoices(valid, N.build_countries(valid))
+    valid = _staged_valid(spark, root)
+    return normalize.build_invoices(valid, normalize.build_countries(valid))
 
 
 def build_invoice_items(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.normalize import build_invoice_items as build
+    return normalize.build_invoice_items(_staged_valid(spark, root))
 
-    return build(_valid(spark, root))
 
+# Merging a new export into stored tables.
 
-def merge_countries(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import merge as M
-    from tillroll.operators import normalize as N
 
-    return M.merge_countries(_tables(spark, root).countries, N.build_countries(_valid(spark, root)))
+def merge_countries(spark: SparkSession, root: str) -> DataFrame:
+    return merge.merge_countries(_tables(spark, root).countries, normalize.build_countries(_valid(spark, root)))
 
 
 def merge_customers(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import merge as M
-    from tillroll.plans.load import incoming_customers
-
     stored = _tables(spark, root)
-    return M.merge_customers(stored.customers, incoming_customers(_valid(spark, root), stored))
+    return merge.merge_customers(stored.customers, load.incoming_customers(_staged_valid(spark, root), stored))
 
 
 def merge_products(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import merge as M
-    from tillroll.operators import normalize as N
-
-    return M.merge_products(_tables(spark, root).products, N.build_products(_valid(spark, root)))
+    return merge.merge_products(_tables(spark, root).products, normalize.build_products(_valid(spark, root)))
 
 
 def merge_invoices(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import merge as M
-    from tillroll.plans.load import incoming_invoices
-
     stored = _tables(spark, root)
-    return M.merge_invoices(stored.invoices, incoming_invoices(_valid(spark, root), stored))
+    return merge.merge_invoices(stored.invoices, load.incoming_invoices(_staged_valid(spark, root), stored))
 
 
-def load_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Build the warehouse from ``root``'s raw export into ``target`` (a new shared folder by default)."""
-    from tillroll.plans.load import load_retail_feed as load
-    from tillroll.session import fresh_dir
+# Loading and storing.
 
-    return load(spark, _raw(spark, root), target or fresh_dir(spark, "warehouse"))
+
+def load_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse from ``root``'s raw export into ``target``."""
+    return load.load_retail_feed(spark, _raw(spark, root), target or fresh_dir(spark, "warehouse"))
 
 
 def append_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge ``root``'s raw export into a copy of ``root``'s warehouse at ``target``.
 
-    The warehouse under ``root`` is left as it is; ``target`` (a new shared
-    folder by default) receives the copy and then the merged rows.
+    The warehouse under ``root`` is left as it is; ``target`` receives the
+    copy and then the merged rows.
     """
-    from tillroll.plans.load import append_retail_feed as append
-    from tillroll.plans.load import copy_warehouse
-    from tillroll.session import fresh_dir
-
     target = target or fresh_dir(spark, "warehouse")
-    copy_warehouse(spark, root, target)
-    return append(spark, _raw(spark, root), target)
+    load.copy_warehouse(spark, root, target)
+    return load.append_retail_feed(spark, _raw(spark, root), target)
 
 
 def write_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from tillroll.session import fresh_dir
-    from tillroll.sources.warehouse import write_tables as write
-
-    return overview.table_row_counts(write(_tables(spark, root), target or fresh_dir(spark, "warehouse")))
+    stored = warehouse.write_tables(_tables(spark, root), target or fresh_dir(spark, "warehouse"))
+    return overview.table_row_counts(stored)
 
 
 def write_clustered(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from tillroll.session import fresh_dir
-    from tillroll.sources.warehouse import write_clustered as write
-
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = write(_tables(spark, root), target or fresh_dir(spark, "clustered"), buckets)
+    stored = warehouse.write_clustered(_tables(spark, root), target or fresh_dir(spark, "clustered"), buckets)
     return overview.table_row_counts(stored)
 
 
@@ -304,58 +295,41 @@ def write_clustered(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import audit_constraints as audit
-
-    return audit(_tables(spark, root))
+    return quality.audit_constraints(_tables(spark, root))
 
 
 def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import orphan_rows_report as orphans
-
-    return orphans(_tables(spark, root))
+    return quality.orphan_rows_report(_tables(spark, root))
 
 
 def invalid_line_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the rejected lines with their reasons to a quarantine table and return it read back."""
-    from tillroll.operators.quality import invalid_line_report as report
-    from tillroll.session import fresh_dir
-
     path = target or fresh_dir(spark, "quarantine")
-    report(_raw(spark, root)).write.mode("overwrite").parquet(path)
+    quality.invalid_line_report(_raw(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import duplicate_line_report as report
-
-    return report(_raw(spark, root))
+    return quality.duplicate_line_report(_raw(spark, root))
 
 
 def reloaded_item_report(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import reloaded_item_report as report
-
-    return report(_tables(spark, root).invoice_items)
+    return quality.reloaded_item_report(_tables(spark, root).invoice_items)
 
 
 def invoice_consistency_report(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import invoice_consistency_report as report
-
-    return report(_valid(spark, root))
+    return quality.invoice_consistency_report(_valid(spark, root))
 
 
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import late_line_report as report
-
-    return report(_valid(spark, root))
+    return quality.late_line_report(_staged_valid(spark, root))
 
 
 def description_variants(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators.quality import description_variants as report
+    return quality.description_variants(_tables(spark, root).invoice_items)
 
-    return report(_tables(spark, root).invoice_items)
 
-
-# Streaming.  The raw export at ``root/raw_lines.parquet`` is read as a stream.
+# Streaming.  The raw export's files are read as a stream.
 
 
 def _raw_glob(root: str) -> str:
@@ -370,42 +344,30 @@ def _run_to_end(query) -> None:
 
 
 def stream_retail_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from tillroll.session import fresh_dir
-    from tillroll.streaming.feed import stored_row_counts
-    from tillroll.streaming.feed import stream_retail_feed as start
-
     target = target or fresh_dir(spark, "stream-warehouse")
-    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
-    return stored_row_counts(spark, target)
+    _run_to_end(feed.stream_retail_feed(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    return feed.stored_row_counts(spark, target)
 
 
 def streaming_monthly_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from tillroll.session import fresh_dir
-    from tillroll.streaming.refresh import streaming_monthly_revenue as start
-
     target = target or fresh_dir(spark, "stream-monthly")
-    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    _run_to_end(refresh.streaming_monthly_revenue(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
     return spark.read.parquet(f"{target}/monthly_revenue").orderBy("month")
 
 
 def rfm_incremental_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream ``root``'s export into a copy of ``root``'s warehouse, keeping RFM segments current."""
-    from tillroll.session import fresh_dir
-    from tillroll.streaming.refresh import prepare_refresh_warehouse
-    from tillroll.streaming.refresh import rfm_incremental_refresh as start
-
     target = target or fresh_dir(spark, "rfm-refresh")
-    prepare_refresh_warehouse(spark, root, target)
-    _run_to_end(start(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
+    refresh.prepare_refresh_warehouse(spark, root, target)
+    _run_to_end(refresh.rfm_incremental_refresh(spark, _raw_glob(root), target, f"{target}/_checkpoint"))
     return spark.read.parquet(f"{target}/rfm_segments")
 
 
 def streaming_hourly_revenue_watermark(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from tillroll.session import fresh_dir
-    from tillroll.streaming.hourly import streaming_hourly_revenue_watermark as start
-
     target = target or fresh_dir(spark, "stream-hourly")
-    _run_to_end(start(spark, _raw_glob(root), f"{target}/hourly", f"{target}/_checkpoint"))
+    _run_to_end(
+        hourly.streaming_hourly_revenue_watermark(spark, _raw_glob(root), f"{target}/hourly", f"{target}/_checkpoint")
+    )
     return spark.read.parquet(f"{target}/hourly").orderBy("hour_start")
 
 
@@ -413,50 +375,28 @@ def streaming_hourly_revenue_watermark(spark: SparkSession, root: str, target: s
 
 
 def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import approx
-
     return approx.approx_active_customers_by_month(_tables(spark, root))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import approx
-
     return approx.approx_distinct_customers_by_country(_tables(spark, root))
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import approx
-
     return approx.approx_invoice_value_quantiles(_tables(spark, root))
 
 
 def approx_top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import approx
-
     return approx.approx_top_products_by_quantity(_tables(spark, root))
 
 
 def approx_rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import approx
-
     return approx.approx_rfm_quintile_scores(_tables(spark, root))
 
 
 def rfm_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import models
-
     return models.rfm_cluster_segments(_tables(spark, root))
 
 
 def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.plans import models
-
     return models.churn_risk_model(_tables(spark, root))
-
-
-def run_report_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Run the twenty-eight reports on ``root``'s warehouse, writing each under ``target``."""
-    from tillroll.plans.suite import run_report_suite as run
-    from tillroll.session import fresh_dir
-
-    return run(_tables(spark, root), target or fresh_dir(spark, "reports"))
