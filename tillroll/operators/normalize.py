@@ -32,11 +32,8 @@ def most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
 def country_names(valid: DataFrame) -> DataFrame:
     """One row per country ignoring case: folded key and smallest spelling."""
-    return (
-        valid.where(F.col("country").isNotNull())
-        .groupBy(fold(F.col("country")).alias("country_key"))
-        .agg(F.min("country").alias("name"))
-    )
+    texts = valid.where(F.col("country").isNotNull()).select("country").distinct()
+    return texts.groupBy(fold(F.col("country")).alias("country_key")).agg(F.min("country").alias("name"))
 
 
 def build_countries(valid: DataFrame) -> DataFrame:
@@ -89,14 +86,23 @@ def first_non_null(value: str, order: str = "line_seq") -> Column:
 
 def build_invoices(valid: DataFrame, countries: DataFrame) -> DataFrame:
     """Per invoice number: first customer and first country in file order, earliest time, cancel flag."""
-    headers = (
-        valid.where(F.col("invoice_no").isNotNull())
+    lines = valid.where(F.col("invoice_no").isNotNull())
+    # The first line of each (invoice, country text) comes from a hash
+    # aggregate; picking the earliest text then only sees distinct texts.
+    first_country = (
+        lines.where(F.col("country").isNotNull())
+        .groupBy("invoice_no", "country")
+        .agg(F.min("line_seq").alias("line_seq"))
         .groupBy("invoice_no")
+        .agg(first_non_null("country").alias("country"))
+    )
+    headers = (
+        lines.groupBy("invoice_no")
         .agg(
             first_non_null("customer_id").alias("customer_id"),
-            first_non_null("country").alias("country"),
             F.min("invoice_date").alias("invoice_date"),
         )
+        .join(first_country, "invoice_no", "left")
         .withColumn("is_cancelled", cancellation_flag(F.col("invoice_no")))
         .withColumn("customer_id", F.nullif(F.col("customer_id"), F.lit(0).cast("long")))
         .withColumn("country_key", fold(F.col("country")))

@@ -59,19 +59,30 @@ def top_countries_by_invoices(t: RetailTables, n: int = 10) -> DataFrame:
     return top(per_name, n, F.col("invoice_count").desc(), F.col("country").asc())
 
 
-def product_groups(lines: DataFrame, *aggs) -> DataFrame:
-    """Group lines by stock code and description ignoring case; show the smallest spellings."""
-    return lines.groupBy(
+def product_groups(lines: DataFrame, **sums) -> DataFrame:
+    """Sum columns per stock code and description ignoring case; show the smallest spellings.
+
+    Lines are first summed per exact (code, description) with a hash
+    aggregate; case folding and the smallest spelling (a string minimum,
+    which Spark aggregates by sorting) then only see distinct spellings.
+    """
+    exact = lines.groupBy("stock_code", "description").agg(
+        *[F.sum(col).alias(name) for name, col in sums.items()]
+    )
+    return exact.groupBy(
         fold(F.col("stock_code")).alias("_code_key"), fold(F.col("description")).alias("_desc_key")
-    ).agg(F.min("stock_code").alias("stock_code"), F.min("description").alias("description"), *aggs)
+    ).agg(
+        F.min("stock_code").alias("stock_code"),
+        F.min("description").alias("description"),
+        *[F.sum(name).alias(name) for name in sums],
+    )
 
 
 def goods_totals(t: RetailTables) -> DataFrame:
-    return product_groups(
-        P.goods_lines(t),
-        F.sum(F.col("quantity").cast("long")).alias("total_qty"),
-        F.sum("line_total").cast(REPORT_MONEY).alias("total_revenue"),
+    totals = product_groups(
+        P.goods_lines(t), total_qty=F.col("quantity").cast("long"), total_revenue=F.col("line_total")
     )
+    return totals.withColumn("total_revenue", F.col("total_revenue").cast(REPORT_MONEY))
 
 
 def _product_order(first):
@@ -103,9 +114,7 @@ def monthly_order_trend(t: RetailTables) -> DataFrame:
 def products_above_average_price(t: RetailTables, n: int = 20) -> DataFrame:
     """Real products whose rounded mean price beats the mean of every positive price."""
     groups = product_groups(
-        P.priced_lines(t),
-        F.sum("unit_price").alias("_price_sum"),
-        F.count(F.lit(1)).alias("_lines"),
+        P.priced_lines(t), _price_sum=F.col("unit_price"), _lines=F.lit(1).cast("long")
     ).withColumn("avg_price", exact_ratio(F.col("_price_sum"), F.col("_lines")))
     positive = t.invoice_items.where(F.col("unit_price") > 0)
     # One uncorrelated scalar subquery; avg > S / C is tested as avg * C > S to stay exact.

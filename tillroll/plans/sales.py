@@ -165,12 +165,18 @@ def product_return_summary(t: RetailTables) -> DataFrame:
     q = F.col("quantity").cast("long")
     live = F.col("is_cancelled") == 0
     cancelled = F.col("is_cancelled") == 1
-    per_product = lines.groupBy(fold(F.col("stock_code")).alias("_code_key")).agg(
-        F.min("stock_code").alias("stock_code"),
+    # Sum per exact code with a hash aggregate, then fold case over distinct codes.
+    per_code = lines.groupBy("stock_code").agg(
         F.coalesce(F.sum(F.when(live & (q > 0), q)), F.lit(0)).alias("sold_units"),
         F.coalesce(-F.sum(F.when(live & (q < 0), q)), F.lit(0)).alias("returned_units"),
         F.coalesce(-F.sum(F.when(cancelled & (q < 0), q)), F.lit(0)).alias("cancelled_units"),
     )
+    per_product = per_code.groupBy(fold(F.col("stock_code")).alias("_code_key")).agg(
+        F.min("stock_code").alias("stock_code"),
+        F.sum("sold_units").alias("sold_units"),
+        F.sum("returned_units").alias("returned_units"),
+        F.sum("cancelled_units").alias("cancelled_units"),
+    )
     return per_product.select(
         "stock_code",
         "sold_units",
