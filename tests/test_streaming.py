@@ -159,3 +159,21 @@ def valid_lines_count(spark, root):
     from tillroll.operators.clean import valid_lines
 
     return valid_lines(standardize_raw(read_raw_lines(spark, root))).count()
+
+
+def test_batches_without_new_countries_rewrite_only_their_buckets(spark, data_dir, scratch_dir):
+    # The last of these six parts names no new country, so it takes the
+    # path that rewrites only the buckets its lines touch.
+    root = f"{data_dir}/sf0.01"
+    staging = f"{scratch_dir}/parts"
+    os.makedirs(staging)
+    parts = _split_export(root, staging, 6)
+    target = f"{scratch_dir}/stream"
+    for batch_id, part in enumerate(parts):
+        process_batch(spark, spark.read.parquet(part), batch_id, target, buckets=8)
+    batch_root = f"{scratch_dir}/batch"
+    load_retail_feed(spark, standardize_raw(read_raw_lines(spark, root)), batch_root).collect()
+    streamed = read_tables(spark, f"{target}/tables").as_dict()
+    loaded = read_tables(spark, batch_root).as_dict()
+    for name in TABLE_NAMES:
+        assert _rows(streamed[name]) == _rows(loaded[name]), name

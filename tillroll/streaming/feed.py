@@ -6,23 +6,29 @@ last committed batch.  Each micro-batch is handled in ``foreachBatch``:
 
 * its valid lines are summarised into partial aggregates (first customer and
   country per invoice, line counts per customer and country, per code and
-  description, country spellings) and merged with the previous state;
+  description, country spellings) and merged with the earlier state;
 * its lines are numbered after the previous maximum item_id and written to
   their own partition of invoice_items;
-* countries, customers, products and invoices are re-derived from the state,
-  which is the size of the dimensions, not of the lines.
-
-Every write of batch ``k`` goes to a path named by ``k`` and overwrites it, so
-a batch replayed after a failure rewrites the same files and the run ends
-with the tables a batch load of all lines would store.
+* customers, products and invoices are re-derived from the state, and
+  countries from the country spellings.
+
+State and derived tables are hash-bucketed by their key, and a batch only
+reads and rewrites the buckets its lines touch, so its cost follows the
+batch, not the size of the warehouse.  The one exception is a new country
+name: ids follow name order, so customers and invoices are then re-derived
+in full.  State written by batch ``k`` goes to folders named by ``k``, and a
+small manifest records which batch holds each bucket's latest state; a batch
+replayed after a failure reads the manifest of the batch before it and
+rewrites the same files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.text import fold
 from tillroll.operators.clean import standardize_raw, valid_lines
@@ -41,14 +47,32 @@ from tillroll.schema import (
     read_tables,
     table_path,
 )
-from pyspark.sql import Window
-from pyspark.sql import types as T
 
 BatchHook = Callable[[SparkSession, str, int], None]
 
+# Number of hash buckets of the state and derived tables.
+BUCKETS = 64
+
+# The key each state table is bucketed on; every row that feeds one derived
+# row (an invoice, a customer, a product ignoring case, a country) shares it.
+STATE_KEYS = {
+    "invoices": lambda: F.col("invoice_no"),
+    "customers": lambda: F.col("customer_id"),
+    "codes": lambda: fold(F.col("stock_code")),
+    "names": lambda: F.col("country_key"),
+}
+
+
+def _bucket(name: str, buckets: int):
+    return F.pmod(F.xxhash64(STATE_KEYS[name]()), F.lit(buckets)).cast("int")
+
 
-def _state_path(target: str, batch_id: int, name: str) -> str:
-    return f"{target}/_state/batch={batch_id:09d}/{name}"
+def _state_dir(target: str, name: str, batch_id: int) -> str:
+    return f"{target}/_state/{name}/batch={batch_id:09d}"
+
+
+def _manifest_path(target: str, batch_id: int) -> str:
+    return f"{target}/_state/manifest/batch={batch_id:09d}"
 
 
 def _commits_path(target: str) -> str:
@@ -71,6 +95,27 @@ def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[in
     return (row[0][0], row[0][1]) if row else (None, 1)
 
 
+def _read_manifest(spark: SparkSession, target: str, batch_id: int | None) -> dict[str, dict[int, int]]:
+    """Per state table, the batch holding each bucket's latest state (tables x buckets rows)."""
+    manifest: dict[str, dict[int, int]] = {name: {} for name in STATE_KEYS}
+    if batch_id is None:
+        return manifest
+    for row in spark.read.parquet(_manifest_path(target, batch_id)).collect():
+        manifest[row["name"]][row["bucket"]] = row["version"]
+    return manifest
+
+
+def _read_state(
+    spark: SparkSession, target: str, name: str, versions: dict[int, int], wanted: set[int] | None
+) -> DataFrame | None:
+    paths = [
+        f"{_state_dir(target, name, version)}/bucket={bucket}"
+        for bucket, version in sorted(versions.items())
+        if wanted is None or bucket in wanted
+    ]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def _partials(valid: DataFrame) -> dict[str, DataFrame]:
     """Per-batch partial aggregates; each merges associatively with earlier state."""
     invoices = (
@@ -94,6 +139,8 @@ def _partials(valid: DataFrame) -> dict[str, DataFrame]:
     )
     names = (
         valid.where(F.col("country").isNotNull())
+        .select("country")
+        .distinct()
         .groupBy(fold(F.col("country")).alias("country_key"))
         .agg(F.min("country").alias("name"))
     )
@@ -115,24 +162,27 @@ def _merge(name: str, prev: DataFrame | None, part: DataFrame) -> DataFrame:
     return both.groupBy("country_key").agg(F.min("name").alias("name"))
 
 
-def _tables_from_state(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    countries = conform(
-        state["names"].select(F.row_number().over(Window.orderBy("name")).alias("country_id"), "name"), COUNTRIES
-    )
-    lookup = country_lookup(countries)
-    cust = state["customers"]
+def derive_countries(names: DataFrame) -> DataFrame:
+    """Countries numbered in name order; the window covers the bounded set of country names."""
+    return conform(names.select(F.row_number().over(Window.orderBy("name")).alias("country_id"), "name"), COUNTRIES)
+
+
+def derive_customers(state: DataFrame, countries: DataFrame) -> DataFrame:
     best = F.min(F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("country").alias("c"))))
     customers = (
-        cust.groupBy("customer_id")
+        state.groupBy("customer_id")
         .agg(best.alias("_b"), F.date_trunc("second", F.min("first_seen")).alias("first_seen_at"))
         .withColumn("country_key", fold(F.col("_b.c")))
-        .join(lookup, "country_key", "left")
+        .join(country_lookup(countries), "country_key", "left")
     )
-    codes = state["codes"]
+    return conform(customers, CUSTOMERS)
+
+
+def derive_products(state: DataFrame) -> DataFrame:
     top_desc = F.min(
         F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("description").alias("d")))
     )
-    per_code = codes.groupBy("stock_code").agg(top_desc.alias("_b")).select(
+    per_code = state.groupBy("stock_code").agg(top_desc.alias("_b")).select(
         "stock_code",
         F.col("_b.d").alias("description"),
         F.when(F.col("stock_code").isin(*NON_PRODUCT_CODES), 0).otherwise(1).alias("is_product"),
@@ -140,23 +190,18 @@ def _tables_from_state(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
     products = per_code.groupBy(fold(F.col("stock_code"))).agg(
         F.min(F.struct("stock_code", "description", "is_product")).alias("_p")
     ).select("_p.*")
-    invoices = (
-        state["invoices"]
-        .select(
-            "invoice_no",
-            F.nullif(F.col("cust.customer_id"), F.lit(0).cast("long")).alias("customer_id"),
-            fold(F.col("ctry.country")).alias("country_key"),
-            "invoice_date",
-            F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).cast("int").alias("is_cancelled"),
-        )
-        .join(lookup, "country_key", "left")
-    )
-    return {
-        "countries": countries,
-        "customers": conform(customers, CUSTOMERS),
-        "products": conform(products, PRODUCTS),
-        "invoices": conform(invoices, INVOICES),
-    }
+    return conform(products, PRODUCTS)
+
+
+def derive_invoices(state: DataFrame, countries: DataFrame) -> DataFrame:
+    invoices = state.select(
+        "invoice_no",
+        F.nullif(F.col("cust.customer_id"), F.lit(0).cast("long")).alias("customer_id"),
+        fold(F.col("ctry.country")).alias("country_key"),
+        "invoice_date",
+        F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).cast("int").alias("is_cancelled"),
+    ).join(country_lookup(countries), "country_key", "left")
+    return conform(invoices, INVOICES)
 
 
 def _typed_items(valid: DataFrame, first_item_id: int) -> DataFrame:
@@ -172,25 +217,66 @@ def _typed_items(valid: DataFrame, first_item_id: int) -> DataFrame:
     return conform(number_by_key(typed, "line_seq", "item_id", first_item_id), INVOICE_ITEMS)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, only_touched: bool) -> None:
+    """Write a derived table partitioned by bucket; replace only the buckets present when ``only_touched``."""
+    writer = df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy("bucket")
+    if only_touched:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def process_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int = BUCKETS
+) -> None:
     """Fold one micro-batch of raw lines into the state and the stored tables under ``target``."""
     prev_id, next_item = _previous_batch(spark, target, batch_id)
-    valid = valid_lines(standardize_raw(batch))
-    staged = f"{target}/_state/batch={batch_id:09d}/lines"
-    valid.write.mode("overwrite").parquet(staged)
+    manifest = _read_manifest(spark, target, prev_id)
+    staged = f"{target}/_state/lines/batch={batch_id:09d}"
+    valid_lines(standardize_raw(batch)).write.mode("overwrite").parquet(staged)
     valid = spark.read.parquet(staged)
-    state = {}
+
+    updated = {name: dict(versions) for name, versions in manifest.items()}
+    touched: dict[str, set[int]] = {}
     for name, part in _partials(valid).items():
-        prev = None if prev_id is None else spark.read.parquet(_state_path(target, prev_id, name))
-        path = _state_path(target, batch_id, name)
-        _merge(name, prev, part).write.mode("overwrite").parquet(path)
-        state[name] = spark.read.parquet(path)
+        part = part.withColumn("bucket", _bucket(name, buckets))
+        # At most ``buckets`` small integers reach the driver.
+        hit = {row[0] for row in part.select("bucket").distinct().collect()}
+        prev = _read_state(spark, target, name, manifest[name], hit)
+        merged = _merge(name, prev, part.drop("bucket")).withColumn("bucket", _bucket(name, buckets))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(_state_dir(target, name, batch_id))
+        for bucket in hit:
+            updated[name][bucket] = batch_id
+        touched[name] = hit
+
+    tables = f"{target}/tables"
     items = _typed_items(valid, next_item)
-    items_dir = table_path(f"{target}/tables", "invoice_items")
-    items.write.mode("overwrite").parquet(f"{items_dir}/batch={batch_id:09d}")
-    added = spark.read.parquet(staged).count()
-    for name, df in _tables_from_state(state).items():
-        df.write.mode("overwrite").parquet(table_path(f"{target}/tables", name))
+    items.write.mode("overwrite").parquet(f"{table_path(tables, 'invoice_items')}/batch={batch_id:09d}")
+    added = valid.count()
+
+    no_names = spark.createDataFrame([], "country_key string, name string")
+    countries = derive_countries(_read_state(spark, target, "names", updated["names"], None) or no_names)
+    before = _read_state(spark, target, "names", manifest["names"], None)
+    ids_moved = before is None or countries.exceptAll(derive_countries(before)).limit(1).count() > 0
+    countries.write.mode("overwrite").parquet(table_path(tables, "countries"))
+    countries = spark.read.parquet(table_path(tables, "countries"))
+
+    for name, table, derive in (
+        ("customers", "customers", lambda st: derive_customers(st, countries)),
+        ("invoices", "invoices", lambda st: derive_invoices(st, countries)),
+        ("codes", "products", derive_products),
+    ):
+        full = ids_moved and name != "codes"
+        wanted = None if full else touched[name]
+        if not full and not wanted:
+            continue
+        state = _read_state(spark, target, name, updated[name], wanted)
+        if state is not None:
+            _write_buckets(derive(state), name, buckets, table_path(tables, table), only_touched=not full)
+
+    rows = [(name, bucket, version) for name, versions in updated.items() for bucket, version in versions.items()]
+    spark.createDataFrame(rows, "name string, bucket int, version long").write.mode("overwrite").parquet(
+        _manifest_path(target, batch_id)
+    )
     commit = spark.createDataFrame([(batch_id, next_item + added)], "batch_id long, next_item_id long")
     commit.write.mode("append").parquet(_commits_path(target))
 
