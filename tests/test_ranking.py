@@ -45,3 +45,17 @@ def test_exact_ratio_rounds_once_half_away_from_zero(spark):
 
     assert got == [Decimal("0.00"), Decimal("0.13"), Decimal("-0.13"), None, Decimal("0.67"),
                    Decimal("0.01"), Decimal("-0.01")]
+
+
+def test_rank_with_adaptive_partition_merging(spark):
+    df = spark.range(1001).select("id", (F.col("id") % 3).alias("v"))
+    order = [F.col("v").asc(), F.col("id").desc()]
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = global_tile(global_rank(df, order, "r"), order, 10, "t").select("id", "r", "t")
+        expected = df.select(
+            "id", F.row_number().over(Window.orderBy(*order)).alias("r"), F.ntile(10).over(Window.orderBy(*order)).alias("t")
+        )
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
