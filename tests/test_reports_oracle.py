@@ -30,6 +30,7 @@ REPORTS = [
     ("sales_by_invoice", sales.SALES_BY_INVOICE_SQL, False),
     ("monthly_revenue_by_country", sales.MONTHLY_REVENUE_BY_COUNTRY_SQL, True),
     ("product_return_summary", sales.PRODUCT_RETURN_SUMMARY_SQL, False),
+    ("basket_size_distribution", sales.BASKET_SIZE_DISTRIBUTION_SQL, True),
     ("new_customers_by_month", customers.NEW_CUSTOMERS_BY_MONTH_SQL, True),
     ("purchase_frequency", customers.PURCHASE_FREQUENCY_SQL, True),
     ("top_customers_by_ltv", customers.TOP_CUSTOMERS_BY_LTV_SQL, True),

@@ -400,3 +400,7 @@ def rfm_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_risk_model(_tables(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sales.basket_size_distribution(_tables(spark, root))

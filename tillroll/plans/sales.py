@@ -188,6 +188,45 @@ def product_return_summary(t: RetailTables) -> DataFrame:
     )
 
 
+# Basket-size bands by number of sales lines: (label, fewest lines, most lines).
+BASKET_BANDS = (
+    ("1 line", 1, 1),
+    ("2-5 lines", 2, 5),
+    ("6-10 lines", 6, 10),
+    ("11-20 lines", 11, 20),
+    ("21-50 lines", 21, 50),
+    ("51+ lines", 51, None),
+)
+
+
+def basket_size_distribution(t: RetailTables, bands=BASKET_BANDS, sales: DataFrame | None = None) -> DataFrame:
+    """Sales invoices per band of line count, with the band's share and mean units and value.
+
+    Shows whether revenue comes from many small baskets or a few large
+    wholesale orders.  Bands without invoices are absent; ordered by band.
+    """
+    sales = sales if sales is not None else sales_by_invoice(t)
+    label = position = None
+    for i, (name, low, high) in enumerate(bands):
+        hit = F.col("lines") >= low if high is None else F.col("lines").between(low, high)
+        label = F.when(hit, name) if label is None else label.when(hit, name)
+        position = F.when(hit, i) if position is None else position.when(hit, i)
+    per_band = sales.groupBy(label.alias("band"), position.alias("_pos")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("units").alias("_units"),
+        _sum_money("revenue").alias("revenue"),
+    )
+    return per_band.select(
+        "band",
+        "invoices",
+        share_of_total(F.col("invoices")).alias("invoice_pct"),
+        exact_ratio(F.col("_units"), F.col("invoices")).alias("avg_units"),
+        exact_ratio(F.col("revenue"), F.col("invoices")).alias("avg_value"),
+        "revenue",
+        "_pos",
+    ).orderBy("_pos").drop("_pos")
+
+
 # Reference SQL (DuckDB) stating what each report returns, over views named
 # after the tables.  The tests compare the Spark reports with these.
 SALES_LINES_SQL = """(SELECT l.*, i.customer_id, i.country_id, i.invoice_date
@@ -281,3 +320,15 @@ SELECT stock_code, sold_units, returned_units, cancelled_units,
        {ratio_sql("returned_units", "sold_units", multiplier=100)} AS return_rate_pct
 FROM p
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH inv AS (SELECT invoice_no, count(*) AS lines, sum(quantity) AS units, sum(line_total) AS revenue
+             FROM {SALES_LINES_SQL} GROUP BY invoice_no),
+b AS (SELECT CASE WHEN lines = 1 THEN '1 line' WHEN lines <= 5 THEN '2-5 lines' WHEN lines <= 10 THEN '6-10 lines'
+                  WHEN lines <= 20 THEN '11-20 lines' WHEN lines <= 50 THEN '21-50 lines' ELSE '51+ lines' END AS band,
+             min(lines) AS lo, count(*) AS invoices, sum(units) AS units, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
+      FROM inv GROUP BY 1)
+SELECT band, invoices, {ratio_sql("invoices", "sum(invoices) OVER ()", multiplier=100)} AS invoice_pct,
+       {ratio_sql("units", "invoices")} AS avg_units, {ratio_sql("revenue", "invoices")} AS avg_value, revenue
+FROM b ORDER BY lo
+"""
