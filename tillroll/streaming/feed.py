@@ -50,8 +50,9 @@ from tillroll.schema import (
 
 BatchHook = Callable[[SparkSession, str, int], None]
 
-# Number of hash buckets of the state and derived tables.
-BUCKETS = 64
+# The number of hash buckets of the state and derived tables is fixed when a
+# stream first runs (by default spark.sql.shuffle.partitions) and kept in its
+# commit log, so a restart with other settings still finds every key.
 
 # The key each state table is bucketed on; every row that feeds one derived
 # row (an invoice, a customer, a product ignoring case, a country) shares it.
@@ -79,20 +80,20 @@ def _commits_path(target: str) -> str:
     return f"{target}/_state/commits"
 
 
-def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[int | None, int]:
-    """Last committed batch before ``batch_id`` and the next item id after it."""
+def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[int | None, int, int | None]:
+    """Last committed batch before ``batch_id``, the next item id after it, and the bucket count."""
     try:
         commits = spark.read.parquet(_commits_path(target))
     except Exception:
-        return None, 1
+        return None, 1, None
     row = (
         commits.where(F.col("batch_id") < batch_id)
         .orderBy(F.col("batch_id").desc())
-        .select("batch_id", "next_item_id")
+        .select("batch_id", "next_item_id", "buckets")
         .limit(1)
         .collect()
     )
-    return (row[0][0], row[0][1]) if row else (None, 1)
+    return (row[0][0], row[0][1], row[0][2]) if row else (None, 1, None)
 
 
 def _read_manifest(spark: SparkSession, target: str, batch_id: int | None) -> dict[str, dict[int, int]]:
@@ -226,10 +227,14 @@ def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, only_touche
 
 
 def process_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int = BUCKETS
+    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int | None = None
 ) -> None:
-    """Fold one micro-batch of raw lines into the state and the stored tables under ``target``."""
-    prev_id, next_item = _previous_batch(spark, target, batch_id)
+    """Fold one micro-batch of raw lines into the state and the stored tables under ``target``.
+
+    ``buckets`` applies to a new stream only; a running one keeps its own.
+    """
+    prev_id, next_item, kept = _previous_batch(spark, target, batch_id)
+    buckets = kept or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     manifest = _read_manifest(spark, target, prev_id)
     staged = f"{target}/_state/lines/batch={batch_id:09d}"
     valid_lines(standardize_raw(batch)).write.mode("overwrite").parquet(staged)
@@ -277,7 +282,9 @@ def process_batch(
     spark.createDataFrame(rows, "name string, bucket int, version long").write.mode("overwrite").parquet(
         _manifest_path(target, batch_id)
     )
-    commit = spark.createDataFrame([(batch_id, next_item + added)], "batch_id long, next_item_id long")
+    commit = spark.createDataFrame(
+        [(batch_id, next_item + added, buckets)], "batch_id long, next_item_id long, buckets int"
+    )
     commit.write.mode("append").parquet(_commits_path(target))
 
 
