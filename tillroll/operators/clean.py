@@ -74,7 +74,7 @@ def coerce_types(raw: DataFrame) -> DataFrame:
 
 
 def drop_invalid_lines(coerced: DataFrame) -> DataFrame:
-    """Keep lines whose quantity, price and date all parsed; nothing else is judged."""
+    """Keep lines whose quantity, price and date all parsed; no other field is checked."""
     return coerced.where(
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("invoice_date").isNotNull()
     )
