@@ -7,6 +7,7 @@ import pytest
 from tests.oracle import assert_same
 from tillroll import jobs
 from tillroll.plans import load, overview, suite
+from tillroll.streaming import refresh
 
 JOBS = [
     ("load_retail_feed", load.LOAD_RETAIL_FEED_SQL),
@@ -14,6 +15,8 @@ JOBS = [
     ("write_tables", overview.TABLE_ROW_COUNTS_SQL),
     ("write_clustered", overview.TABLE_ROW_COUNTS_SQL),
     ("run_report_suite", suite.RUN_REPORT_SUITE_SQL),
+    ("stream_retail_feed", load.LOAD_RETAIL_FEED_SQL),
+    ("streaming_monthly_revenue", refresh.STREAMING_MONTHLY_REVENUE_SQL),
 ]
 
 

@@ -66,3 +66,23 @@ def rfm_incremental_refresh(
 def prepare_refresh_warehouse(spark: SparkSession, stored_root: str, warehouse: str) -> None:
     """Copy a stored warehouse to ``warehouse`` in the layout the refresh job appends to."""
     copy_warehouse(spark, stored_root, warehouse, items_partition="stored")
+
+
+# Reference SQL (DuckDB) over a view raw_lines: the monthly sales report on the
+# tables a batch load builds, which the running report must end equal to.
+def _monthly_sql() -> str:
+    from tillroll.functions.exact import ratio_sql
+    from tillroll.operators.normalize import BUILD_INVOICE_ITEMS_SQL, BUILD_INVOICES_SQL
+
+    return f"""
+WITH i AS ({BUILD_INVOICES_SQL}), l AS ({BUILD_INVOICE_ITEMS_SQL}),
+s AS (SELECT l.invoice_no, l.line_total, i.invoice_date FROM l JOIN i ON l.invoice_no = i.invoice_no
+      WHERE i.is_cancelled = 0 AND l.quantity > 0 AND l.unit_price > 0)
+SELECT strftime(invoice_date, '%Y-%m') AS month, count(DISTINCT invoice_no) AS invoices,
+       CAST(sum(line_total) AS DECIMAL(20,2)) AS revenue,
+       {ratio_sql("sum(line_total)", "count(DISTINCT invoice_no)")} AS aov
+FROM s GROUP BY 1 ORDER BY 1
+"""
+
+
+STREAMING_MONTHLY_REVENUE_SQL = _monthly_sql()
