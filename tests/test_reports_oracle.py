@@ -35,6 +35,7 @@ REPORTS = [
     ("purchase_frequency", customers.PURCHASE_FREQUENCY_SQL, True),
     ("top_customers_by_ltv", customers.TOP_CUSTOMERS_BY_LTV_SQL, True),
     ("order_gap_stats", customers.ORDER_GAP_STATS_SQL, False),
+    ("repeat_purchase_interval_by_segment", customers.REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL, True),
     ("cohort_retention", customers.COHORT_RETENTION_SQL, True),
     ("rank_customers_by_ltv", customers.RANK_CUSTOMERS_BY_LTV_SQL, False),
     ("revenue_concentration", customers.REVENUE_CONCENTRATION_SQL, False),

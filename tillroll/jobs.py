@@ -404,3 +404,7 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sales.basket_size_distribution(_tables(spark, root))
+
+
+def repeat_purchase_interval_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_interval_by_segment(_tables(spark, root))

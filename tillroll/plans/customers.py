@@ -79,8 +79,8 @@ def top_customers_by_ltv(t: RetailTables, n: int = 20, sales: DataFrame | None =
     )
 
 
-def order_gap_stats(t: RetailTables) -> DataFrame:
-    """Pooled calendar-day gaps between each customer's consecutive live invoices.
+def customer_gaps(t: RetailTables) -> DataFrame:
+    """Per customer with live invoices: gap count, total span in days, and shortest and longest gap.
 
     Invoices are first counted per customer and day.  Same-day invoices add
     zero gaps, and the window runs over distinct days only, so one customer's
@@ -98,18 +98,54 @@ def order_gap_stats(t: RetailTables) -> DataFrame:
         F.max("gap").alias("max_gap"),
         F.max("k").alias("max_same_day"),
     )
+    return per_customer.select(
+        "customer_id",
+        "gaps",
+        "span",
+        F.when(F.col("max_same_day") > 1, F.lit(0)).otherwise(F.col("min_gap")).alias("min_days"),
+        F.coalesce(F.col("max_gap"), F.lit(0)).alias("max_days"),
+    )
+
+
+def _pool_gaps(per_customer: DataFrame, *keys) -> DataFrame:
+    """Pool customers' gaps: mean over all gaps (1 place), extremes, and customers with a gap."""
     repeaters = per_customer.where(F.col("gaps") > 0)
-    return repeaters.agg(
-        F.sum("span").alias("_span"),
-        F.sum("gaps").alias("_gaps"),
-        F.min(F.when(F.col("max_same_day") > 1, F.lit(0)).otherwise(F.col("min_gap"))).alias("min_days"),
-        F.max(F.coalesce(F.col("max_gap"), F.lit(0))).alias("max_days"),
+    return repeaters.groupBy(*keys).agg(
+        exact_ratio(F.sum("span"), F.sum("gaps"), places=1, scale_in=0).alias("avg_days_between_orders"),
+        F.min("min_days").cast("long").alias("min_days"),
+        F.max("max_days").cast("long").alias("max_days"),
         F.count(F.lit(1)).alias("customers_with_repeat"),
-    ).select(
-        exact_ratio(F.col("_span"), F.col("_gaps"), places=1, scale_in=0).alias("avg_days_between_orders"),
-        F.col("min_days").cast("long").alias("min_days"),
-        F.col("max_days").cast("long").alias("max_days"),
-        "customers_with_repeat",
+    )
+
+
+def order_gap_stats(t: RetailTables) -> DataFrame:
+    """Pooled calendar-day gaps between each customer's consecutive live invoices."""
+    return _pool_gaps(customer_gaps(t))
+
+
+def repeat_purchase_interval_by_segment(t: RetailTables, as_of=None) -> DataFrame:
+    """Order-gap statistics per RFM segment: how often each segment's customers buy again.
+
+    Segments as in the RFM segment report; gaps as in the order-gap report,
+    from each customer's live invoices.  Segments without a repeat buyer
+    still appear, with null gap figures.
+    """
+    from tillroll.plans.rfm import rfm_segments
+
+    segments = rfm_segments(t, as_of).select("customer_id", "segment")
+    sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
+    pooled = _pool_gaps(segments.join(customer_gaps(t), "customer_id"), "segment")
+    return (
+        sizes.join(pooled, "segment", "left")
+        .select(
+            "segment",
+            "customers",
+            F.coalesce("customers_with_repeat", F.lit(0)).alias("customers_with_repeat"),
+            "avg_days_between_orders",
+            "min_days",
+            "max_days",
+        )
+        .orderBy("segment")
     )
 
 
@@ -277,3 +313,26 @@ MULTI_COUNTRY_CUSTOMERS_SQL = f"""
 SELECT customer_id, count(DISTINCT country_id) AS countries, count(*) AS invoices
 FROM {_LIVE_REG} GROUP BY customer_id HAVING count(DISTINCT country_id) > 1
 """
+
+def _segment_gap_sql(template: str) -> str:
+    from tillroll.plans import rfm
+
+    return template.replace("{rfm_case}", rfm.RFM_SEGMENT_CASE_SQL).replace("{rfm_scored}", rfm.RFM_SCORED_SQL)
+
+
+REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL = f"""
+WITH g AS (SELECT customer_id,
+                  date_diff('day', CAST(lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS DATE),
+                            CAST(invoice_date AS DATE)) AS gap
+           FROM {_LIVE_REG}),
+s AS (SELECT customer_id, {{rfm_case}} AS segment FROM {{rfm_scored}}),
+p AS (SELECT s.segment, {ratio_sql("sum(g.gap)", "count(g.gap)", places=1)} AS avg_days_between_orders,
+             CAST(min(g.gap) AS BIGINT) AS min_days, CAST(max(g.gap) AS BIGINT) AS max_days,
+             count(DISTINCT g.customer_id) FILTER (WHERE g.gap IS NOT NULL) AS customers_with_repeat
+      FROM s JOIN g ON s.customer_id = g.customer_id GROUP BY s.segment),
+z AS (SELECT segment, count(*) AS customers FROM s GROUP BY segment)
+SELECT z.segment, z.customers, coalesce(p.customers_with_repeat, 0) AS customers_with_repeat,
+       p.avg_days_between_orders, p.min_days, p.max_days
+FROM z LEFT JOIN p ON z.segment = p.segment ORDER BY z.segment
+"""
+REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL = _segment_gap_sql(REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL)
