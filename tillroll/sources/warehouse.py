@@ -48,8 +48,11 @@ def write_clustered(t: RetailTables, root: str, buckets: int, database: str | No
     invoices = conform(t.invoices, TABLE_SCHEMAS["invoices"]).withColumn(
         "invoice_month", month_label(F.col("invoice_date"))
     )
+    # Hash-partitioning on the bucket key first gives each write task one
+    # bucket, so the layout holds buckets x months files, not tasks x that.
     (
-        invoices.write.mode("overwrite")
+        invoices.repartition(buckets, "invoice_no")
+        .write.mode("overwrite")
         .partitionBy("invoice_month")
         .bucketBy(buckets, "invoice_no")
         .sortBy("invoice_no")
@@ -58,6 +61,7 @@ def write_clustered(t: RetailTables, root: str, buckets: int, database: str | No
     )
     (
         conform(t.invoice_items, TABLE_SCHEMAS["invoice_items"])
+        .repartition(buckets, "invoice_no")
         .write.mode("overwrite")
         .bucketBy(buckets, "invoice_no")
         .sortBy("invoice_no", "stock_code")
