@@ -70,3 +70,28 @@ def test_plans_evaluate_no_python(spark, data_dir, name):
     assert "Physical Plan" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.01"
+    names = [
+        "build_customers", "late_line_report", "date_range", "monthly_revenue", "revenue_by_hour",
+        "revenue_by_weekday", "order_gap_stats", "rfm_values", "new_customers_by_month", "cohort_retention",
+    ]
+
+    def run(tag):
+        rows = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect()), key=str) for n in names}
+        rows["hourly"] = sorted(
+            map(tuple, jobs.streaming_hourly_revenue_watermark(spark, f"{data_dir}/sf0.001", f"{scratch_dir}/{tag}").collect()),
+            key=str,
+        )
+        return rows
+
+    in_utc = run("utc")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = run("ny")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name in in_utc:
+        assert in_utc[name] == elsewhere[name], name

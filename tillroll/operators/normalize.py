@@ -57,7 +57,7 @@ def build_customers(valid: DataFrame, countries: DataFrame) -> DataFrame:
     """Per customer id: most frequent country over its lines and first time seen."""
     lines = valid.where(F.col("customer_id").isNotNull())
     first_seen = lines.groupBy("customer_id").agg(
-        F.date_trunc("second", F.min("invoice_date")).cast(T.TimestampNTZType()).alias("first_seen_at")
+        F.min("invoice_date").alias("first_seen_at")
     )
     home = most_frequent(lines, "customer_id", "country", "country")
     joined = first_seen.join(home, "customer_id", "left").withColumn("country_key", fold(F.col("country")))

@@ -172,7 +172,7 @@ def derive_customers(state: DataFrame, countries: DataFrame) -> DataFrame:
     best = F.min(F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("country").alias("c"))))
     customers = (
         state.groupBy("customer_id")
-        .agg(best.alias("_b"), F.date_trunc("second", F.min("first_seen")).alias("first_seen_at"))
+        .agg(best.alias("_b"), F.min("first_seen").alias("first_seen_at"))
         .withColumn("country_key", fold(F.col("_b.c")))
         .join(country_lookup(countries), "country_key", "left")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import standardize_raw, valid_lines
+from tillroll.functions.text import wall_clock_from_instant, wall_clock_instant
 from tillroll.schema import MONEY, REPORT_MONEY
 from tillroll.streaming.feed import raw_stream
 
@@ -25,8 +26,9 @@ def hourly_sales(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
         & (F.round("unit_price", 2).cast(MONEY) > 0)
         & (F.col("is_cancelled") == 0)
     )
-    # Watermarks need TIMESTAMP; the session time zone is UTC, so the wall-clock time is kept.
-    sales = sales.withColumn("event_time", F.col("invoice_date").cast("timestamp"))
+    # Watermarks need an instant; the zone-less time is read as a UTC wall
+    # clock, so no session time zone shifts an hour.
+    sales = sales.withColumn("event_time", wall_clock_instant(F.col("invoice_date")))
     return (
         sales.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("hour"))
@@ -36,8 +38,8 @@ def hourly_sales(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
             F.sum("line_total").cast(REPORT_MONEY).alias("revenue"),
         )
         .select(
-            F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
+            wall_clock_from_instant(F.col("hour.start")).alias("hour_start"),
+            wall_clock_from_instant(F.col("hour.end")).alias("hour_end"),
             "lines",
             "units",
             "revenue",
