@@ -76,6 +76,30 @@ def _table_name(root: str, name: str) -> str:
     return f"{name}_{tag}"
 
 
+def register_clustered(spark: SparkSession, root: str, buckets: int, database: str | None = None) -> None:
+    """Register a stored clustered layout in this session's catalog (for example after a restart).
+
+    Declares the bucketed tables over their existing files, with the same
+    bucket count, sort and month partitions, and recovers the partitions.
+    """
+    prefix = f"{database}." if database else ""
+    invoices = f"{prefix}{_table_name(root, 'invoices')}"
+    items = f"{prefix}{_table_name(root, 'invoice_items')}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {invoices} (invoice_no STRING, customer_id BIGINT, country_id INT, "
+        "invoice_date TIMESTAMP_NTZ, is_cancelled INT, invoice_month STRING) USING parquet "
+        f"PARTITIONED BY (invoice_month) CLUSTERED BY (invoice_no) SORTED BY (invoice_no) INTO {buckets} BUCKETS "
+        f"LOCATION '{table_path(root, 'invoices')}'"
+    )
+    spark.sql(f"ALTER TABLE {invoices} RECOVER PARTITIONS")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {items} (item_id BIGINT, invoice_no STRING, stock_code STRING, "
+        "description STRING, quantity INT, unit_price DECIMAL(10,2), line_total DECIMAL(10,2)) USING parquet "
+        f"CLUSTERED BY (invoice_no) SORTED BY (invoice_no, stock_code) INTO {buckets} BUCKETS "
+        f"LOCATION '{table_path(root, 'invoice_items')}'"
+    )
+
+
 def read_clustered(spark: SparkSession, root: str, database: str | None = None) -> RetailTables:
     prefix = f"{database}." if database else ""
     plain = {n: conform(spark.read.parquet(table_path(root, n)), TABLE_SCHEMAS[n]) for n in CLUSTER_SORT}
