@@ -74,10 +74,13 @@ def _quarter_start(d: Column) -> Column:
 def churn_examples(t: RetailTables, horizon_months: int = 3) -> DataFrame:
     """Training rows: RFM at each past quarter start, churned = no sales in the next quarter.
 
-    Each sale contributes to the snapshots after it; the snapshots are the
-    quarter starts strictly inside the data, joined on a small calendar table
-    derived from the data's own date range.
+    ``horizon_months`` is a whole number of quarters.  Each quarter's sales
+    count toward the snapshots after it; the snapshots are the quarter starts
+    strictly inside the data, from a small calendar derived from the data's
+    own date range.
     """
+    if horizon_months % 3:
+        raise ValueError("horizon_months must be a whole number of quarters")
     sales = P.sales_by_invoice(t).where(F.col("customer_id").isNotNull())
     bounds = sales.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
     calendar = bounds.select(
@@ -90,17 +93,29 @@ def churn_examples(t: RetailTables, horizon_months: int = 3) -> DataFrame:
         ).alias("snapshot")
     )
     # The calendar holds one row per quarter of the data's span: tiny and bounded by time.
-    history = sales.join(F.broadcast(calendar), F.to_date("invoice_date") < F.col("snapshot"))
-    past = history.groupBy("customer_id", "snapshot").agg(
-        F.datediff(F.col("snapshot"), F.to_date(F.max("invoice_date"))).alias("recency"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("revenue").cast(REPORT_MONEY).alias("monetary"),
+    # Sales are first summed per customer and quarter, so the snapshot join
+    # expands customer-quarters, not invoices; snapshots are quarter starts,
+    # so a quarter lies wholly before or after each of them.
+    quarters = sales.groupBy("customer_id", _quarter_start(F.to_date("invoice_date")).alias("quarter")).agg(
+        F.max(F.to_date("invoice_date")).alias("last_day"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").alias("revenue"),
+    )
+    cal = F.broadcast(calendar)
+    past = (
+        quarters.join(cal, F.col("quarter") < F.col("snapshot"))
+        .groupBy("customer_id", "snapshot")
+        .agg(
+            F.datediff(F.col("snapshot"), F.max("last_day")).alias("recency"),
+            F.sum("orders").alias("frequency"),
+            F.sum("revenue").cast(REPORT_MONEY).alias("monetary"),
+        )
     )
     future = (
-        sales.join(
-            F.broadcast(calendar),
-            (F.to_date("invoice_date") >= F.col("snapshot"))
-            & (F.to_date("invoice_date") < F.add_months(F.col("snapshot"), horizon_months)),
+        quarters.join(
+            cal,
+            (F.col("quarter") >= F.col("snapshot"))
+            & (F.col("quarter") < F.add_months(F.col("snapshot"), horizon_months)),
         )
         .select("customer_id", "snapshot")
         .distinct()
