@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 # Places where both sides are certain to be separate pieces for a byte-level
 # tokenizer: around one space or line break between two words, and before a
@@ -61,6 +62,12 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The process's encoder for a vocabulary file: later tasks of a worker find its words encoded already."""
+    return TextEncoder(path)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

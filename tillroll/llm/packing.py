@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.encoding import TextEncoder
+from tillroll.llm.encoding import text_encoder
 
 CAPACITY = 4096
 GROUP_TOKENS = 4_000_000
@@ -49,7 +49,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         base, held, tokens, used = TaskContext.get().partitionId() << 36, [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

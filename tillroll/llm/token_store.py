@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.encoding import TextEncoder
+from tillroll.llm.encoding import text_encoder
 
 ROW_INDEX_STRIDE = 1000
 SCHEMA = "doc_id long, token_ids array<int>"
@@ -31,7 +31,7 @@ def write_tokens(
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # ids take more room than the text
                 part = batch.slice(at, 500)
