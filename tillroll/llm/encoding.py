@@ -14,25 +14,32 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+# Byte-level vocabularies write a byte as its Latin-1 character if that is
+# visible, and the others, in order, as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 # Places where both sides are certain to be separate pieces for a byte-level
-# tokenizer: around one space or line break between two words, and before a
-# single mark that ends a word.
-_CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)|(?<=[A-Za-z])(?=[.,]\s)")
-# The same for a tokenizer that drops white space: a lone mark after a letter.
+# tokenizer: around one space or line break between two words.
+_CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
+
+# For a tokenizer that drops white space also a lone mark after a letter.
 _MARKS = re.compile(rb"(?<=[a-z])(?=[.,](?:\s|$))")
 
 
 class TextEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens' strings are ordinary text.
 
-    The dictionary itself holds the ids of words already seen, at most
-    ``REMEMBERED`` of them, so memory stays bounded.
+    The dictionary itself holds the ids of words seen lately.  When it is full,
+    it starts anew and only words that occur again are taken over, so memory
+    stays bounded and frequent words stay known.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
@@ -41,10 +48,19 @@ class TextEncoder(dict):
 
     def __missing__(self, word: str | bytes) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
+        if (found := self.older.get(word)) is not None:
+            self[word] = found
+            return found
         text = word.decode() if isinstance(word, bytes) else word
-        if text.isascii() and text.lstrip(" ").isalpha():  # one piece: its merges are all that is left to do
-            ids = [token.id for token in self.merges.tokenize(text.replace(" ", "\u0120"))]
+        unfolded = text.isascii() or not self.drops_space  # keys of a folding tokenizer have folded ASCII
+        if unfolded and text[-1:] in (".", ",") and text[:-1].lstrip(" ").isalpha():
+            self[word] = found = self[word[:-1]] + self[word[-1:]]
+            return found
+        if unfolded and text.lstrip(" ").isalpha():
+            # One piece: its merges are all that is left to do.
+            ids = [token.id for token in self.merges.tokenize(text.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
@@ -58,9 +74,17 @@ class TextEncoder(dict):
             # bytes.lower() folds ASCII only, which the tokenizer would fold too.
             words = _MARKS.sub(b" ", text.encode().lower()).replace(b"\n", b" ").split(b" ")
         else:
-            words = _CUTS.split(text)
+            words = self._split(text)
         return b"".join(map(self.__getitem__, words))
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        runs = "  " in text or " \n" in text or "\n " in text or "\n\n" in text
+        if runs or not text.replace("\n", " ").isprintable():
+            return _CUTS.split(text)
+        # Single spaces and line breaks only: plain replacements find the same places, faster.
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
