@@ -23,6 +23,7 @@ from tillroll.session import fresh_dir
 
 RANGE_BYTES = 32 << 20
 FILE_BYTES = 256 << 20
+MOST_TASKS = 50_000  # beyond that, a task reads several ranges
 MAGIC = b"\x1f\x8b\x08"
 ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,7 +109,8 @@ def read_archives(spark: SparkSession, files: DataFrame, range_bytes: int = RANG
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "size", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(F.xxhash64("path", "start"))
+    # An explicit number keeps adaptive execution from joining these few small rows into one reading task.
+    ranges = ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
