@@ -169,8 +169,9 @@ def _surviving_edges(sketches: DataFrame, texts: DataFrame, threshold: float, to
 
 
 def _star(table: pa.Table, key: str, linked: np.ndarray) -> pa.RecordBatch:
-    """An edge from every connected row to the first of its component."""
-    ids, root = table[key].to_numpy(), roots(linked)
+    """An edge from every connected row to the smallest of its component."""
+    ids = table[key].to_numpy()
+    root = roots(linked, ids)
     own = root != np.arange(len(root))
     return pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[root[own]])], ["a", "b"])
 
@@ -204,7 +205,7 @@ def _verified(docs: DataFrame, texts: DataFrame, clusters: DataFrame, threshold:
             linked = own_pairs(table) & (common >= threshold * (sizes[:, None] + sizes - common) - 1e-9)
             ids, copies = table["doc_id"].to_numpy(), table["copies"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(ids[roots(linked)]), pa.array(linked @ copies), pa.array(linked.sum(axis=1))],
+                [pa.array(ids), pa.array(ids[roots(linked, ids)]), pa.array(linked @ copies), pa.array(linked.sum(axis=1))],
                 ["rep", "root", "links", "linked_texts"],
             )
 

@@ -67,13 +67,20 @@ def own_pairs(table: pa.Table) -> np.ndarray:
     return side[:, None] != side
 
 
-def roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric boolean matrix, the first row that it is connected with."""
+def roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix, the connected row with the smallest id.
+
+    Tiles that share rows then mostly name the same root.
+    """
+    order = np.argsort(ids, kind="stable")
+    reach = (linked | np.eye(len(linked), dtype=bool))[np.ix_(order, order)]
     label = np.arange(len(linked))
-    reach = linked | np.eye(len(linked), dtype=bool)
     while True:
         least = np.where(reach, label, len(label)).min(axis=1)
         least = least[least]
         if (least == label).all():
-            return label
+            break
         label = least
+    found = np.empty_like(order)
+    found[order] = order[label]
+    return found
