@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import sums_by_text, text_bytes
+from tillroll.llm.texts import in_slices, sums_by_text, text_bytes
 from tillroll.session import fresh_dir
 
 BUCKETS = 1 << 14
@@ -118,10 +118,14 @@ def _decision(found: Column, has_text: Column) -> Column:
 
 def _likelihoods(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     """Log-likelihood of each text in each language; trigrams beyond ``EVIDENCE`` only sharpen the mean."""
-    grams, offsets = _trigrams(texts)
-    size = np.diff(offsets)
-    total = np.stack([sums_by_text(row[grams], offsets) for row in model], axis=1)
-    return total * (np.minimum(size, EVIDENCE) / np.maximum(size, 1))[:, None]
+
+    def totals(part: pa.Array) -> np.ndarray:
+        grams, offsets = _trigrams(part)
+        size = np.diff(offsets)
+        total = np.stack([sums_by_text(row[grams], offsets) for row in model], axis=1)
+        return total * (np.minimum(size, EVIDENCE) / np.maximum(size, 1))[:, None]
+
+    return in_slices(texts, totals)
 
 
 def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -133,10 +137,11 @@ def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in batches:
-            grams, offsets = _trigrams(batch.column("text"))
-            number = pc.index_in(batch.column("declared"), pa.array(languages)).to_numpy(zero_copy_only=False)
-            for i in range(len(languages)):
-                total[i] += np.bincount(grams[np.repeat(number == i, np.diff(offsets))], minlength=BUCKETS)
+            numbers = pc.index_in(batch.column("declared"), pa.array(languages)).to_numpy(zero_copy_only=False)
+            for at in range(0, batch.num_rows, 250):
+                grams, offsets = _trigrams(batch.column("text").slice(at, 250))
+                place = np.repeat(numbers[at : at + 250].astype(np.int64) * BUCKETS, np.diff(offsets)) + grams
+                total += np.bincount(place, minlength=total.size).reshape(total.shape)
         language, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(language, pa.int32()), pa.array(bucket, pa.int32()), pa.array(total[language, bucket])],

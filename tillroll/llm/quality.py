@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import split_words, sums_by_text, text_bytes
+from tillroll.llm.texts import in_slices, split_words, sums_by_text, text_bytes
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -123,13 +123,16 @@ def quality_score(text: Column, model: np.ndarray, spark) -> Column:
     """Probability of label 1 for a text column; a null text counts as empty and gets the constant's."""
     shared = spark.sparkContext.broadcast(model.astype(np.float32))
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def probabilities(texts: pa.Array) -> np.ndarray:
         total, count = 0.0, 0
         for values, offsets in text_features(texts):
             total = total + sums_by_text(shared.value[values], offsets)
             count = count + np.diff(offsets)
         odds = total / np.maximum(count, 1) + shared.value[-1]
-        return pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+        return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(in_slices(texts, probabilities))
 
     return score(text)

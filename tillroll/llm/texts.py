@@ -7,6 +7,7 @@ counts as an empty one everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +65,12 @@ def shingle_hashes(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     return out
 
 
+def in_slices(texts: pa.Array, work: Callable[[pa.Array], np.ndarray], rows: int = 250) -> np.ndarray:
+    """``work`` on a few texts at a time, results joined: arrays per byte of text stay small."""
+    starts = range(0, max(1, len(texts)), rows)
+    return np.concatenate([work(texts.slice(at, rows)) for at in starts])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one row, and where each text begins (one more entry: the end)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
