@@ -37,7 +37,7 @@ MISSING_TOKENS = (
 PLAIN_NUMBER = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 
 # The two accepted invoice time layouts: yyyy-MM-dd HH:mm:ss and yyyy-MM-dd HH:mm.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def null_if_missing(c: Column) -> Column:

@@ -26,7 +26,7 @@ def _tables(spark: SparkSession, root: str) -> RetailTables:
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return clean.spread_input(clean.standardize_raw(read_raw_lines(spark, root)))
+    return clean.standardize_raw(read_raw_lines(spark, root))
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ scan's whole-stage code.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,23 +40,6 @@ def standardize_raw(raw: DataFrame) -> DataFrame:
     )
 
 
-def spread_input(raw: DataFrame) -> DataFrame:
-    """Spread a raw export over the cluster's cores when its scan yields fewer tasks.
-
-    An export written as a few large row groups scans in a handful of tasks,
-    which would then parse every line alone.  Large inputs already scan in
-    many splits and pass through untouched; rows carry line_seq, so the
-    round-robin shuffle loses no order.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    # Persisting keeps later filters above the shuffle (the optimizer would
-    # otherwise push them into the scan tasks).  Only inputs smaller than one
-    # split per core take this path, so the cached copy is small.
-    return raw.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def coerce_types(raw: DataFrame) -> DataFrame:
     """Null missing-value tokens; parse quantity, price and date; pass the rest through as text."""
     return raw.select(

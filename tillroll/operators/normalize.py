@@ -49,8 +49,8 @@ def build_countries(valid: DataFrame) -> DataFrame:
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
-    """(country_key, country_id) for matching country texts ignoring case; bounded, so broadcast."""
-    return F.broadcast(countries.select(fold(F.col("name")).alias("country_key"), "country_id"))
+    """(country_key, country_id) for matching country texts ignoring case."""
+    return countries.select(fold(F.col("name")).alias("country_key"), "country_id")
 
 
 def build_customers(valid: DataFrame, countries: DataFrame) -> DataFrame:

@@ -37,13 +37,11 @@ def approx_active_customers_by_month(t: RetailTables, rsd: float = DISTINCT_RSD)
 
 
 def approx_distinct_customers_by_country(t: RetailTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    per_id = P.live_registered_invoices(t).groupBy("country_id").agg(
+    """One row per country name; countries that share a name are counted together."""
+    named = P.live_registered_invoices(t).join(country_names(t), "country_id")
+    return named.groupBy("country").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.approx_count_distinct("customer_id", rsd).alias("_c"),
-    )
-    # A sketch per country id; ids map one-to-one to names in countries.
-    return per_id.join(country_names(t), "country_id").select(
-        "country", "invoices", F.col("_c").cast("double").alias("customers")
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"),
     )
 
 

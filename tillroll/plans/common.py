@@ -10,12 +10,8 @@ from tillroll.schema import RetailTables
 
 
 def country_names(t: RetailTables) -> DataFrame:
-    """countries as (country_id, country), marked for broadcast.
-
-    The key is a SMALLINT UNSIGNED in the source schema, so the table is
-    bounded at 65,536 rows whatever the size of the facts.
-    """
-    return F.broadcast(t.countries.select("country_id", F.col("name").alias("country")))
+    """countries as (country_id, country)."""
+    return t.countries.select("country_id", F.col("name").alias("country"))
 
 
 def share_of_total(count: Column, places: int = 2) -> Column:

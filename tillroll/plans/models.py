@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import populations as P
 from tillroll.plans.rfm import rfm_base
 from tillroll.schema import REPORT_MONEY, RetailTables
+from tillroll.session import fresh_dir
 
 FEATURES = ("log_recency", "log_frequency", "log_monetary")
 
@@ -83,15 +84,11 @@ def churn_examples(t: RetailTables, horizon_months: int = 3) -> DataFrame:
         raise ValueError("horizon_months must be a whole number of quarters")
     sales = P.sales_by_invoice(t).where(F.col("customer_id").isNotNull())
     bounds = sales.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
-    calendar = bounds.select(
-        F.explode(
-            F.sequence(
-                F.add_months(_quarter_start(F.to_date("lo")), 3),
-                F.add_months(_quarter_start(F.to_date("hi")), -horizon_months),
-                F.expr("INTERVAL 3 MONTHS"),
-            )
-        ).alias("snapshot")
-    )
+    first = F.add_months(_quarter_start(F.to_date("lo")), 3)
+    last = F.add_months(_quarter_start(F.to_date("hi")), -horizon_months)
+    # A history too short for any snapshot gives no rows.
+    snapshots = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 3 MONTHS")))
+    calendar = bounds.select(F.explode(snapshots).alias("snapshot"))
     # The calendar holds one row per quarter of the data's span: tiny and bounded by time.
     # Sales are first summed per customer and quarter, so the snapshot join
     # expands customer-quarters, not invoices; snapshots are quarter starts,
@@ -146,8 +143,18 @@ def fit_churn_model(examples: DataFrame, reg: float = 0.01):
 
 
 def churn_risk_model(t: RetailTables, horizon_months: int = 3, as_of=None) -> DataFrame:
-    """Every current customer's probability of buying nothing in the next ``horizon_months``."""
-    model = fit_churn_model(churn_examples(t, horizon_months))
+    """Every current customer's probability of buying nothing in the next ``horizon_months``.
+
+    The probability is null if the history is too short to learn from.
+    """
+    spark = t.invoices.sparkSession
+    path = fresh_dir(spark, "churn-examples")
+    churn_examples(t, horizon_months).write.parquet(path)
+    examples = spark.read.parquet(path)
+    if examples.isEmpty():
+        values = ("customer_id", "recency", "frequency", "monetary")
+        return rfm_base(t, as_of).select(*values, F.lit(None).cast("double").alias("churn_probability"))
+    model = fit_churn_model(examples)
     current = _log_features(rfm_base(t, as_of))
     scored = model.transform(current)
     return scored.select(

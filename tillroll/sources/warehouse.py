@@ -21,8 +21,9 @@ def write_tables(t: RetailTables, root: str, mode: str = "overwrite") -> RetailT
 
 
 # Layout for reads that filter invoices by month or cancellation and join
-# invoices with their lines: invoices partitioned by month, both fact tables
-# bucketed and sorted on invoice_no, the dimensions sorted on their keys so
+# invoices with their lines: invoices partitioned by month and cancellation,
+# both fact tables bucketed and sorted on invoice_no with Bloom filters on
+# customer and stock code, the dimensions sorted on their keys so
 # Parquet row-group statistics skip most files on point lookups.
 CLUSTER_SORT = {
     "countries": ("country_id",),
@@ -53,7 +54,8 @@ def write_clustered(t: RetailTables, root: str, buckets: int, database: str | No
     (
         invoices.repartition(buckets, "invoice_no")
         .write.mode("overwrite")
-        .partitionBy("invoice_month")
+        .partitionBy("invoice_month", "is_cancelled")
+        .option("parquet.bloom.filter.enabled#customer_id", "true")
         .bucketBy(buckets, "invoice_no")
         .sortBy("invoice_no")
         .option("path", table_path(root, "invoices"))
@@ -65,6 +67,7 @@ def write_clustered(t: RetailTables, root: str, buckets: int, database: str | No
         .write.mode("overwrite")
         .bucketBy(buckets, "invoice_no")
         .sortBy("invoice_no", "stock_code")
+        .option("parquet.bloom.filter.enabled#stock_code", "true")
         .option("path", table_path(root, "invoice_items"))
         .saveAsTable(f"{prefix}{_table_name(root, 'invoice_items')}")
     )
@@ -87,8 +90,8 @@ def register_clustered(spark: SparkSession, root: str, buckets: int, database: s
     items = f"{prefix}{_table_name(root, 'invoice_items')}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {invoices} (invoice_no STRING, customer_id BIGINT, country_id INT, "
-        "invoice_date TIMESTAMP_NTZ, is_cancelled INT, invoice_month STRING) USING parquet "
-        f"PARTITIONED BY (invoice_month) CLUSTERED BY (invoice_no) SORTED BY (invoice_no) INTO {buckets} BUCKETS "
+        "invoice_date TIMESTAMP_NTZ, invoice_month STRING, is_cancelled INT) USING parquet "
+        f"PARTITIONED BY (invoice_month, is_cancelled) CLUSTERED BY (invoice_no) SORTED BY (invoice_no) INTO {buckets} BUCKETS "
         f"LOCATION '{table_path(root, 'invoices')}'"
     )
     spark.sql(f"ALTER TABLE {invoices} RECOVER PARTITIONS")
@@ -100,6 +103,13 @@ def register_clustered(spark: SparkSession, root: str, buckets: int, database: s
     )
 
 
+def read_months(spark: SparkSession, root: str, first: str, last: str, database: str | None = None) -> DataFrame:
+    """Invoices from month ``first`` to month ``last`` (``yyyy-MM``); other months' files are not opened."""
+    prefix = f"{database}." if database else ""
+    invoices = spark.table(f"{prefix}{_table_name(root, 'invoices')}")
+    return conform(invoices.where(F.col("invoice_month").between(first, last)), TABLE_SCHEMAS["invoices"])
+
+
 def read_clustered(spark: SparkSession, root: str, database: str | None = None) -> RetailTables:
     prefix = f"{database}." if database else ""
     plain = {n: conform(spark.read.parquet(table_path(root, n)), TABLE_SCHEMAS[n]) for n in CLUSTER_SORT}

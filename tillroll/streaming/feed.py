@@ -81,11 +81,14 @@ def _commits_path(target: str) -> str:
 
 
 def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[int | None, int, int | None]:
-    """Last committed batch before ``batch_id``, the next item id after it, and the bucket count."""
-    try:
-        commits = spark.read.parquet(_commits_path(target))
-    except Exception:
+    """Last committed batch before ``batch_id``, the next item id after it, and the bucket count.
+
+    Only the first batch may find no commit log: a later one that cannot read
+    it would start over and lose all earlier lines, so it fails instead.
+    """
+    if batch_id == 0:
         return None, 1, None
+    commits = spark.read.parquet(_commits_path(target))
     row = (
         commits.where(F.col("batch_id") < batch_id)
         .orderBy(F.col("batch_id").desc())
@@ -93,7 +96,9 @@ def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[in
         .limit(1)
         .collect()
     )
-    return (row[0][0], row[0][1], row[0][2]) if row else (None, 1, None)
+    if not row:
+        raise RuntimeError(f"the commit log of {target} holds no batch before {batch_id}")
+    return row[0][0], row[0][1], row[0][2]
 
 
 def _read_manifest(spark: SparkSession, target: str, batch_id: int | None) -> dict[str, dict[int, int]]:
