@@ -6,7 +6,8 @@ import pytest
 
 from tests.oracle import assert_same
 from tillroll import jobs
-from tillroll.plans import customers, overview, rfm, sales
+from tillroll.operators import repair
+from tillroll.plans import baskets, customers, migration, overview, rfm, sales
 
 REPORTS = [
     ("table_row_counts", overview.TABLE_ROW_COUNTS_SQL, False),
@@ -45,6 +46,9 @@ REPORTS = [
     ("rfm_scores", rfm.RFM_SCORES_SQL, False),
     ("rfm_segments", rfm.RFM_SEGMENTS_SQL, True),
     ("rfm_segment_summary", rfm.RFM_SEGMENT_SUMMARY_SQL, True),
+    ("customer_value_migration", migration.CUSTOMER_VALUE_MIGRATION_SQL, True),
+    ("products_bought_together", baskets.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("reconcile_retail_feed", repair.RECONCILE_RETAIL_FEED_SQL, False),
 ]
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_customer_id
-from tillroll.operators import clean, merge, normalize, populations, quality
-from tillroll.plans import approx, customers, load, models, overview, rfm, sales, suite
+from tillroll.operators import clean, merge, normalize, populations, quality, repair
+from tillroll.plans import approx, baskets, customers, load, migration, models, overview, returns, rfm, sales, suite
 from tillroll.schema import RetailTables, read_raw_lines, read_tables
 from tillroll.session import fresh_dir
 from tillroll.sources import warehouse
@@ -408,3 +408,25 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_purchase_interval_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return customers.repeat_purchase_interval_by_segment(_tables(spark, root))
+
+
+def customer_value_migration(spark: SparkSession, root: str) -> DataFrame:
+    return migration.customer_value_migration(_tables(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, root))
+
+
+def match_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    return returns.match_cancellations(_tables(spark, root))
+
+
+def reconcile_retail_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Compare ``root``'s raw export with its warehouse, invoice by invoice."""
+    return repair.reconcile_retail_feed(_staged_valid(spark, root), _tables(spark, root))
+
+
+def repair_stored_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store ``root``'s lines without reloads and orphans under ``target``, and the removed lines beside them."""
+    return repair.repair_stored_lines(_tables(spark, root), target or fresh_dir(spark, "repaired"))

@@ -110,9 +110,9 @@ def build_invoices(valid: DataFrame, countries: DataFrame) -> DataFrame:
     return conform(headers.join(country_lookup(countries), "country_key", "left"), INVOICES)
 
 
-def build_invoice_items(valid: DataFrame, first_item_id: int | Column = 1) -> DataFrame:
-    """Every valid line, typed and rounded, numbered from ``first_item_id`` in line_seq order."""
-    typed = valid.select(
+def typed_items(valid: DataFrame) -> DataFrame:
+    """Every valid line with the types and rounding of a stored line, not yet numbered."""
+    return valid.select(
         "line_seq",
         "invoice_no",
         "stock_code",
@@ -121,7 +121,11 @@ def build_invoice_items(valid: DataFrame, first_item_id: int | Column = 1) -> Da
         F.round("unit_price", 2).cast(MONEY).alias("unit_price"),
         "line_total",
     )
-    return conform(number_by_key(typed, "line_seq", "item_id", first_item_id), INVOICE_ITEMS)
+
+
+def build_invoice_items(valid: DataFrame, first_item_id: int | Column = 1) -> DataFrame:
+    """Every valid line as a stored line, numbered from ``first_item_id`` in line_seq order."""
+    return conform(number_by_key(typed_items(valid), "line_seq", "item_id", first_item_id), INVOICE_ITEMS)
 
 
 # Reference SQL (DuckDB) over a view raw_lines, built on the valid lines.

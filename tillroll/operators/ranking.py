@@ -89,3 +89,26 @@ def global_tile(
     return ranked.withColumn(tile_col, tile_of_rank(F.col("_rank"), F.col("_n"), tiles)).drop(
         "_rank", "_n"
     )
+
+
+def rank_within(
+    df: DataFrame, group: str, order: Sequence[Column], rank_col: str, total_col: str | None = None
+) -> DataFrame:
+    """Add ``rank_col``: the 1-based position of each row within its ``group``, in ``order``.
+
+    All groups are ranked together, so one group may hold most of the rows.
+    ``group`` must not be null.  ``total_col``, when given, receives the
+    group's row count.
+    """
+    ranked = global_rank(df, [F.col(group).asc(), *order], "_overall")
+    spans = ranked.groupBy(group).agg(F.min("_overall").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    placed = ranked.join(spans, group).withColumn(rank_col, F.col("_overall") - F.col("_first") + 1)
+    if total_col:
+        placed = placed.withColumn(total_col, F.col("_size"))
+    return placed.drop("_overall", "_first", "_size")
+
+
+def tile_within(df: DataFrame, group: str, order: Sequence[Column], tiles: int, tile_col: str) -> DataFrame:
+    """Add ``tile_col``: the NTILE(tiles) bucket of each row within its ``group``."""
+    ranked = rank_within(df, group, order, "_rank", "_n")
+    return ranked.withColumn(tile_col, tile_of_rank(F.col("_rank"), F.col("_n"), tiles)).drop("_rank", "_n")
