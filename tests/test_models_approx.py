@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -61,6 +62,20 @@ def test_clusters_are_numbered_and_complete(spark, data_dir):
     assert {r[0] for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_clusters_hold_similar_customers_and_rise_in_value(spark, data_dir):
+    t = read_tables(spark, f"{data_dir}/sf0.01")
+    rows = models._log_features(models.rfm_cluster_segments(t, k=4)).toPandas()
+    values = rows[list(models.FEATURES)]
+    scaled = (values - values.mean()) / values.std()
+    centres = scaled.groupby(rows["cluster"]).mean()
+    gaps = np.linalg.norm(scaled.to_numpy()[:, None, :] - centres.to_numpy()[None, :, :], axis=2)
+    # Training stops shortly before the centres rest, so a few customers on a border may differ.
+    assert (centres.index.to_numpy()[gaps.argmin(axis=1)] == rows["cluster"]).mean() > 0.97
+    own = gaps[np.arange(len(rows)), rows["cluster"]]
+    assert np.abs(own - rows["distance"]).max() < 0.2
+    assert rows.groupby("cluster")["log_monetary"].mean().is_monotonic_increasing
+
+
 def test_churn_model_beats_chance_on_held_out_quarter(spark, data_dir):
     t = read_tables(spark, f"{data_dir}/sf0.1")
     examples = models.churn_examples(t).cache()

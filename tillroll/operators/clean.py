@@ -63,8 +63,8 @@ def drop_invalid_lines(coerced: DataFrame) -> DataFrame:
 
 
 def line_total(quantity, unit_price):
-    """Exact quantity x price, rounded half away from zero to cents."""
-    return F.round(quantity * unit_price, 2).cast(MONEY)
+    """Exact quantity x price, rounded half away from zero to cents; null if too large to store."""
+    return F.round(quantity * unit_price, 2).try_cast(MONEY)
 
 
 def add_line_total(valid: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ map-side and no task ever holds all of one key's values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.text import fold
 from tillroll.operators.clean import cancellation_flag
 from tillroll.operators.numbering import number_by_key
+from tillroll.operators.ranking import global_rank
 from tillroll.schema import COUNTRIES, CUSTOMERS, INVOICE_ITEMS, INVOICES, MONEY, PRODUCTS, conform
 
 # Stock codes of postage, fees and service charges: is_product = 0.  Exact,
@@ -23,29 +24,22 @@ from tillroll.schema import COUNTRIES, CUSTOMERS, INVOICE_ITEMS, INVOICES, MONEY
 NON_PRODUCT_CODES = ("POST", "DOT", "M", "m", "C2", "C3", "D", "S", "B", "PADS", "CRUK", "GIFT")
 
 
-def most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """Per ``key``: the most frequent non-null ``value``, ties to the smallest; null when none."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v")))
-    return counts.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best.v").alias(out))
-
-
 def country_names(valid: DataFrame) -> DataFrame:
     """One row per country ignoring case: folded key and smallest spelling."""
     texts = valid.where(F.col("country").isNotNull()).select("country").distinct()
     return texts.groupBy(fold(F.col("country")).alias("country_key")).agg(F.min("country").alias("name"))
 
 
-def build_countries(valid: DataFrame) -> DataFrame:
+def number_countries(names: DataFrame) -> DataFrame:
     """Countries numbered 1.. in code-point order of name.
 
-    The window runs over distinct country names only, a dimension bounded by
-    its SMALLINT UNSIGNED key.
+    Names are free text of the export, so they are ranked in distributed form.
     """
-    names = country_names(valid)
-    return conform(
-        names.select(F.row_number().over(Window.orderBy("name")).alias("country_id"), "name"), COUNTRIES
-    )
+    return conform(global_rank(names.select("name"), [F.col("name").asc()], "country_id"), COUNTRIES)
+
+
+def build_countries(valid: DataFrame) -> DataFrame:
+    return number_countries(country_names(valid))
 
 
 def country_lookup(countries: DataFrame) -> DataFrame:
@@ -53,25 +47,52 @@ def country_lookup(countries: DataFrame) -> DataFrame:
     return countries.select(fold(F.col("name")).alias("country_key"), "country_id")
 
 
-def build_customers(valid: DataFrame, countries: DataFrame) -> DataFrame:
+def most_frequent(value: str) -> Column:
+    """Over counted values (``n``): the non-null ``value`` counted most, ties to the smallest."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("n")).alias("n"), F.col(value).alias("value"))))
+
+
+def customer_counts(valid: DataFrame) -> DataFrame:
+    """Lines and earliest time per customer id and country text."""
+    return (
+        valid.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("invoice_date").alias("first_seen"))
+    )
+
+
+def customers_from(counts: DataFrame, countries: DataFrame) -> DataFrame:
     """Per customer id: most frequent country over its lines and first time seen."""
-    lines = valid.where(F.col("customer_id").isNotNull())
-    first_seen = lines.groupBy("customer_id").agg(
-        F.min("invoice_date").alias("first_seen_at")
+    per_customer = counts.groupBy("customer_id").agg(
+        most_frequent("country").alias("_home"), F.min("first_seen").alias("first_seen_at")
     )
-    home = most_frequent(lines, "customer_id", "country", "country")
-    joined = first_seen.join(home, "customer_id", "left").withColumn("country_key", fold(F.col("country")))
-    joined = joined.join(country_lookup(countries), "country_key", "left")
-    return conform(joined, CUSTOMERS)
+    keyed = per_customer.withColumn("country_key", fold(F.col("_home.value")))
+    return conform(keyed.join(country_lookup(countries), "country_key", "left"), CUSTOMERS)
 
 
-def build_products(valid: DataFrame, non_product_codes=NON_PRODUCT_CODES) -> DataFrame:
+def build_customers(valid: DataFrame, countries: DataFrame) -> DataFrame:
+    return customers_from(customer_counts(valid), countries)
+
+
+def description_counts(valid: DataFrame) -> DataFrame:
+    """Lines per stock code and description."""
+    return (
+        valid.where(F.col("stock_code").isNotNull())
+        .groupBy("stock_code", "description")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def products_from(counts: DataFrame, non_product_codes=NON_PRODUCT_CODES) -> DataFrame:
     """Per stock code: most frequent description and the product flag; one row per code ignoring case."""
-    lines = valid.where(F.col("stock_code").isNotNull())
-    codes = lines.select("stock_code").distinct()
-    described = codes.join(most_frequent(lines, "stock_code", "description", "description"), "stock_code", "left")
-    flagged = described.withColumn(
-        "is_product", F.when(F.col("stock_code").isin(*non_product_codes), 0).otherwise(1)
+    flagged = (
+        counts.groupBy("stock_code")
+        .agg(most_frequent("description").alias("_text"))
+        .select(
+            "stock_code",
+            F.col("_text.value").alias("description"),
+            F.when(F.col("stock_code").isin(*non_product_codes), 0).otherwise(1).alias("is_product"),
+        )
     )
     # Of codes equal ignoring case, the smallest spelling's row stays.
     smallest = F.min(F.struct("stock_code", "description", "is_product"))
@@ -79,46 +100,65 @@ def build_products(valid: DataFrame, non_product_codes=NON_PRODUCT_CODES) -> Dat
     return conform(kept, PRODUCTS)
 
 
-def first_non_null(value: str, order: str = "line_seq") -> Column:
-    """The ``value`` of the line with the smallest ``order`` among lines where it is not null."""
-    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+def build_products(valid: DataFrame, non_product_codes=NON_PRODUCT_CODES) -> DataFrame:
+    return products_from(description_counts(valid), non_product_codes)
 
 
-def build_invoices(valid: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per invoice number: first customer and first country in file order, earliest time, cancel flag."""
-    lines = valid.where(F.col("invoice_no").isNotNull())
-    # The first line of each (invoice, country text) comes from a hash
-    # aggregate; picking the earliest text then only sees distinct texts.
-    first_country = (
-        lines.where(F.col("country").isNotNull())
+def first_headers(valid: DataFrame) -> DataFrame:
+    """Per invoice number: the first customer and country with their line, and the earliest time.
+
+    A hash aggregate per (invoice, country text) comes first, so picking the
+    earliest text only sees an invoice's distinct texts.
+    """
+    with_customer = F.when(F.col("customer_id").isNotNull(), F.col("line_seq"))
+    per_text = (
+        valid.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no", "country")
-        .agg(F.min("line_seq").alias("line_seq"))
-        .groupBy("invoice_no")
-        .agg(first_non_null("country").alias("country"))
-    )
-    headers = (
-        lines.groupBy("invoice_no")
         .agg(
-            first_non_null("customer_id").alias("customer_id"),
+            F.min("line_seq").alias("_line"),
+            F.min(with_customer).alias("_customer_line"),
+            F.min_by("customer_id", with_customer).alias("customer_id"),
             F.min("invoice_date").alias("invoice_date"),
         )
-        .join(first_country, "invoice_no", "left")
-        .withColumn("is_cancelled", cancellation_flag(F.col("invoice_no")))
-        .withColumn("customer_id", F.nullif(F.col("customer_id"), F.lit(0).cast("long")))
-        .withColumn("country_key", fold(F.col("country")))
     )
-    return conform(headers.join(country_lookup(countries), "country_key", "left"), INVOICES)
+    customer = F.struct(F.col("_customer_line").alias("line_seq"), "customer_id")
+    country = F.struct(F.col("_line").alias("line_seq"), "country")
+    return per_text.groupBy("invoice_no").agg(
+        F.min(F.when(F.col("customer_id").isNotNull(), customer)).alias("cust"),
+        F.min(F.when(F.col("country").isNotNull(), country)).alias("ctry"),
+        F.min("invoice_date").alias("invoice_date"),
+    )
+
+
+def invoices_from(headers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Invoice headers with customer 0 as a guest, the country's id and the cancel flag."""
+    keyed = headers.select(
+        "invoice_no",
+        F.nullif(F.col("cust.customer_id"), F.lit(0).cast("long")).alias("customer_id"),
+        fold(F.col("ctry.country")).alias("country_key"),
+        "invoice_date",
+        cancellation_flag(F.col("invoice_no")).alias("is_cancelled"),
+    )
+    return conform(keyed.join(country_lookup(countries), "country_key", "left"), INVOICES)
+
+
+def build_invoices(valid: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per invoice number: first customer and first country in file order, earliest time, cancel flag."""
+    return invoices_from(first_headers(valid), countries)
 
 
 def typed_items(valid: DataFrame) -> DataFrame:
-    """Every valid line with the types and rounding of a stored line, not yet numbered."""
+    """Every valid line with the types and rounding of a stored line, not yet numbered.
+
+    A number too large for its stored type becomes null, which the audit reports.
+    """
     return valid.select(
         "line_seq",
         "invoice_no",
         "stock_code",
         "description",
-        F.col("quantity").cast(T.IntegerType()).alias("quantity"),
-        F.round("unit_price", 2).cast(MONEY).alias("unit_price"),
+        F.col("quantity").try_cast(T.IntegerType()).alias("quantity"),
+        F.round("unit_price", 2).try_cast(MONEY).alias("unit_price"),
         "line_total",
     )
 

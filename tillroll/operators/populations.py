@@ -9,6 +9,9 @@ only non-cancelled ones, some only lines with a positive quantity and price.
   product (is_product = 1, codes compared ignoring case); any price.
 * priced lines: lines with unit_price > 0 whose code is a real product;
   cancellations, returns and lines without an invoice included.
+
+The last two meet the products only after their lines are combined per code
+(``only_real_products``).
 """
 
 from __future__ import annotations
@@ -50,14 +53,10 @@ def sales_lines(t: RetailTables) -> DataFrame:
     return lines.join(headers, "invoice_no")
 
 
-def goods_lines(t: RetailTables) -> DataFrame:
+def live_lines(t: RetailTables) -> DataFrame:
+    """Lines of live invoices with quantity > 0, whatever their code or price."""
     lines = t.invoice_items.where(F.col("quantity") > 0)
-    lines = lines.join(live_invoices(t).select("invoice_no"), "invoice_no", "left_semi")
-    return only_real_products(lines, t)
-
-
-def priced_lines(t: RetailTables) -> DataFrame:
-    return only_real_products(t.invoice_items.where(F.col("unit_price") > 0), t)
+    return lines.join(live_invoices(t).select("invoice_no"), "invoice_no", "left_semi")
 
 
 def sales_by_invoice(t: RetailTables) -> DataFrame:

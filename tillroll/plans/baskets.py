@@ -24,13 +24,8 @@ def products_bought_together(t: RetailTables, min_pct: int = 1) -> DataFrame:
     which bounds the number of frequent ones whatever the number of baskets.
     """
     checkpoint_root(t.invoice_items.sparkSession)
-    held = (
-        P.goods_lines(t)
-        .select("invoice_no", "stock_code")
-        .distinct()
-        .withColumn("code", fold(F.col("stock_code")))
-        .checkpoint()
-    )
+    held = P.live_lines(t).select("invoice_no", "stock_code").distinct()
+    held = P.only_real_products(held, t).withColumn("code", fold(F.col("stock_code"))).checkpoint()
     total = held.agg(F.count_distinct("invoice_no")).scalar()
     spelling = held.select("code", "stock_code").distinct().groupBy("code").agg(F.min("stock_code").alias("stock_code"))
     contents = held.select("invoice_no", "code").distinct()

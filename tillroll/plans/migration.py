@@ -22,6 +22,7 @@ def quarter_end_values(t: RetailTables) -> DataFrame:
     Sales are summed per customer and quarter.  A running total then gives the
     values at the end of that quarter, and they hold until the customer's next
     quarter with sales, so rows are made once and never joined by range.
+    ``next_sale`` is the end of that next quarter, null if there is none yet.
     """
     day = F.to_date("invoice_date")
     quarters = (
@@ -32,11 +33,12 @@ def quarter_end_values(t: RetailTables) -> DataFrame:
     )
     latest = quarters.agg(F.max("_from")).scalar()
     history = Window.partitionBy("customer_id").orderBy("_from")
-    until = F.coalesce(F.last_day(F.add_months(F.lead("_from").over(history), -3)), latest)
+    following = F.lead("_from").over(history)
     totals = quarters.select(
         "customer_id",
         "_from",
-        until.alias("_until"),
+        following.alias("next_sale"),
+        F.coalesce(F.last_day(F.add_months(following, -3)), latest).alias("_until"),
         "_last",
         F.sum("_orders").over(history).alias("frequency"),
         F.sum("_revenue").over(history).cast(REPORT_MONEY).alias("monetary"),
@@ -44,7 +46,7 @@ def quarter_end_values(t: RetailTables) -> DataFrame:
     months = F.sequence(F.trunc("_from", "month"), F.trunc("_until", "month"), F.expr("INTERVAL 3 MONTHS"))
     at_ends = totals.withColumn("_month", F.explode(months)).withColumn("quarter_end", F.last_day("_month"))
     recency = F.datediff(F.date_add("quarter_end", 1), F.col("_last"))
-    return at_ends.select("quarter_end", "customer_id", recency.alias("recency"), "frequency", "monetary")
+    return at_ends.select("quarter_end", "customer_id", recency.alias("recency"), "frequency", "monetary", "next_sale")
 
 
 def quarter_end_segments(t: RetailTables, rules=SEGMENT_RULES) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import populations as P
+from tillroll.plans.migration import quarter_end_values
 from tillroll.plans.rfm import rfm_base
-from tillroll.schema import REPORT_MONEY, RetailTables
+from tillroll.schema import RetailTables
 from tillroll.session import fresh_dir
 
 FEATURES = ("log_recency", "log_frequency", "log_monetary")
@@ -37,9 +37,16 @@ def _log_features(df: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once, so that a model's many passes do not scan the invoice lines again."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def rfm_cluster_segments(t: RetailTables, k: int = 4, seed: int = 7, as_of=None) -> DataFrame:
     """Each customer's cluster (0..k-1, ordered by mean monetary value, 0 lowest) and distance to its centre."""
-    base = _log_features(rfm_base(t, as_of))
+    base = _log_features(_stored(rfm_base(t, as_of), "customer-values"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
@@ -68,68 +75,35 @@ def rfm_cluster_segments(t: RetailTables, k: int = 4, seed: int = 7, as_of=None)
     )
 
 
-def _quarter_start(d: Column) -> Column:
-    return F.make_date(F.year(d), (F.quarter(d) - 1) * 3 + 1, F.lit(1))
-
+def churn_examples(t: RetailTables, horizon_months: int = 3, least_active: float = 0.01) -> DataFrame:
+    """Training rows: RFM at each past quarter start, churned = no sales in the next ``horizon_months``.
 
-def churn_examples(t: RetailTables, horizon_months: int = 3) -> DataFrame:
-    """Training rows: RFM at each past quarter start, churned = no sales in the next quarter.
-
-    ``horizon_months`` is a whole number of quarters.  Each quarter's sales
-    count toward the snapshots after it; the snapshots are the quarter starts
-    strictly inside the data, from a small calendar derived from the data's
-    own date range.
+    ``horizon_months`` is a whole number of quarters; snapshots whose horizon
+    the data does not reach are left out.  So are snapshots after which less
+    than ``least_active`` of the customers bought anything: that is a gap in
+    the records, not churn.
     """
     if horizon_months % 3:
         raise ValueError("horizon_months must be a whole number of quarters")
-    sales = P.sales_by_invoice(t).where(F.col("customer_id").isNotNull())
-    bounds = sales.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
-    first = F.add_months(_quarter_start(F.to_date("lo")), 3)
-    last = F.add_months(_quarter_start(F.to_date("hi")), -horizon_months)
-    # A history too short for any snapshot gives no rows.
-    snapshots = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 3 MONTHS")))
-    calendar = bounds.select(F.explode(snapshots).alias("snapshot"))
-    # The calendar holds one row per quarter of the data's span: tiny and bounded by time.
-    # Sales are first summed per customer and quarter, so the snapshot join
-    # expands customer-quarters, not invoices; snapshots are quarter starts,
-    # so a quarter lies wholly before or after each of them.
-    quarters = sales.groupBy("customer_id", _quarter_start(F.to_date("invoice_date")).alias("quarter")).agg(
-        F.max(F.to_date("invoice_date")).alias("last_day"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("revenue").alias("revenue"),
-    )
-    cal = F.broadcast(calendar)
-    past = (
-        quarters.join(cal, F.col("quarter") < F.col("snapshot"))
-        .groupBy("customer_id", "snapshot")
-        .agg(
-            F.datediff(F.col("snapshot"), F.max("last_day")).alias("recency"),
-            F.sum("orders").alias("frequency"),
-            F.sum("revenue").cast(REPORT_MONEY).alias("monetary"),
-        )
-    )
-    future = (
-        quarters.join(
-            cal,
-            (F.col("quarter") >= F.col("snapshot"))
-            & (F.col("quarter") < F.add_months(F.col("snapshot"), horizon_months)),
-        )
-        .select("customer_id", "snapshot")
-        .distinct()
-        .withColumn("active", F.lit(1))
+    values = quarter_end_values(t)
+    latest = values.agg(F.max("quarter_end")).scalar()
+    horizon = F.last_day(F.add_months("quarter_end", horizon_months))
+    active = F.coalesce(F.col("next_sale") <= horizon, F.lit(False))
+    labelled = values.where(horizon <= latest).select(
+        "customer_id",
+        F.date_add("quarter_end", 1).alias("snapshot"),
+        "recency",
+        "frequency",
+        "monetary",
+        F.when(active, 0.0).otherwise(1.0).alias("churned"),
     )
-    labelled = past.join(future, ["customer_id", "snapshot"], "left").withColumn(
-        "churned", F.when(F.col("active").isNull(), 1.0).otherwise(0.0)
-    ).drop("active")
-    # A snapshot whose labels are all equal (say, a quarter with no recorded
-    # sales at all) says nothing about who churns; keep only mixed ones.
-    informative = (
+    recorded = (
         labelled.groupBy("snapshot")
-        .agg(F.min("churned").alias("lo"), F.max("churned").alias("hi"))
-        .where(F.col("lo") < F.col("hi"))
+        .agg(F.avg("churned").alias("_share"))
+        .where(F.col("_share") <= 1 - least_active)
         .select("snapshot")
     )
-    return labelled.join(F.broadcast(informative), "snapshot", "left_semi")
+    return labelled.join(recorded, "snapshot", "left_semi")
 
 
 def fit_churn_model(examples: DataFrame, reg: float = 0.01):
@@ -145,13 +119,11 @@ def fit_churn_model(examples: DataFrame, reg: float = 0.01):
 def churn_risk_model(t: RetailTables, horizon_months: int = 3, as_of=None) -> DataFrame:
     """Every current customer's probability of buying nothing in the next ``horizon_months``.
 
-    The probability is null if the history is too short to learn from.
+    The probability is null if the history is too short to learn from, or
+    shows only customers who left or only customers who stayed.
     """
-    spark = t.invoices.sparkSession
-    path = fresh_dir(spark, "churn-examples")
-    churn_examples(t, horizon_months).write.parquet(path)
-    examples = spark.read.parquet(path)
-    if examples.isEmpty():
+    examples = _stored(churn_examples(t, horizon_months), "churn-examples")
+    if examples.select("churned").distinct().count() < 2:
         values = ("customer_id", "recency", "frequency", "monetary")
         return rfm_base(t, as_of).select(*values, F.lit(None).cast("double").alias("churn_probability"))
     model = fit_churn_model(examples)

@@ -59,17 +59,18 @@ def top_countries_by_invoices(t: RetailTables, n: int = 10) -> DataFrame:
     return top(per_name, n, F.col("invoice_count").desc(), F.col("country").asc())
 
 
-def product_groups(lines: DataFrame, **sums) -> DataFrame:
-    """Sum columns per stock code and description ignoring case; show the smallest spellings.
+def product_groups(lines: DataFrame, t: RetailTables, **sums) -> DataFrame:
+    """Sum columns of real products per stock code and description ignoring case; show the smallest spellings.
 
     Lines are first summed per exact (code, description) with a hash
-    aggregate; case folding and the smallest spelling (a string minimum,
-    which Spark aggregates by sorting) then only see distinct spellings.
+    aggregate.  Products, case folding and the smallest spelling (a string
+    minimum, which Spark aggregates by sorting) then only meet distinct
+    spellings, so a best-selling code is not a hot join key.
     """
     exact = lines.groupBy("stock_code", "description").agg(
         *[F.sum(col).alias(name) for name, col in sums.items()]
     )
-    return exact.groupBy(
+    return P.only_real_products(exact, t).groupBy(
         fold(F.col("stock_code")).alias("_code_key"), fold(F.col("description")).alias("_desc_key")
     ).agg(
         F.min("stock_code").alias("stock_code"),
@@ -80,7 +81,7 @@ def product_groups(lines: DataFrame, **sums) -> DataFrame:
 
 def goods_totals(t: RetailTables) -> DataFrame:
     totals = product_groups(
-        P.goods_lines(t), total_qty=F.col("quantity").cast("long"), total_revenue=F.col("line_total")
+        P.live_lines(t), t, total_qty=F.col("quantity").cast("long"), total_revenue=F.col("line_total")
     )
     return totals.withColumn("total_revenue", F.col("total_revenue").cast(REPORT_MONEY))
 
@@ -114,7 +115,7 @@ def monthly_order_trend(t: RetailTables) -> DataFrame:
 def products_above_average_price(t: RetailTables, n: int = 20) -> DataFrame:
     """Real products whose rounded mean price beats the mean of every positive price."""
     groups = product_groups(
-        P.priced_lines(t), _price_sum=F.col("unit_price"), _lines=F.lit(1).cast("long")
+        t.invoice_items.where(F.col("unit_price") > 0), t, _price_sum=F.col("unit_price"), _lines=F.lit(1).cast("long")
     ).withColumn("avg_price", exact_ratio(F.col("_price_sum"), F.col("_lines")))
     positive = t.invoice_items.where(F.col("unit_price") > 0)
     # One uncorrelated scalar subquery; avg > S / C is tested as avg * C > S to stay exact.

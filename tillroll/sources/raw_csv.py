@@ -26,8 +26,9 @@ CSV_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in rang
 def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Raw lines with ``line_seq`` and the eight standard text fields.
 
-    ``multiline`` allows line breaks inside quoted fields; it stops Spark from
-    splitting a file across tasks, so it is off unless asked for.
+    ``multiline`` allows line breaks inside quoted fields and reads each file in
+    one task, which suits an export of many files.  Without it large files are
+    split, and a record that a line break cuts in two raises an error.
     """
     raw = (
         spark.read.schema(CSV_SCHEMA)
@@ -35,7 +36,7 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE" if multiline else "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -49,7 +50,10 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     splits = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first")
     )
-    before = F.sum("_rows").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
+    # Part files are ordered by number: part-100000 follows part-99999.
+    part = F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    in_order = Window.orderBy(part, "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("_rows").over(in_order)
     offsets = splits.select("_file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
     # One row per file split: bounded by input size / spark.sql.files.maxPartitionBytes,
     # so it is broadcast and the lines themselves are never shuffled.

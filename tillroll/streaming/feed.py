@@ -26,27 +26,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.text import fold
+from tillroll.operators import normalize as N
 from tillroll.operators.clean import standardize_raw, valid_lines
-from tillroll.operators.normalize import NON_PRODUCT_CODES, country_lookup
-from tillroll.operators.numbering import number_by_key
 from tillroll.plans.overview import table_row_counts
-from tillroll.schema import (
-    COUNTRIES,
-    CUSTOMERS,
-    INVOICE_ITEMS,
-    INVOICES,
-    MONEY,
-    PRODUCTS,
-    RAW_LINES,
-    conform,
-    read_tables,
-    table_path,
-)
+from tillroll.schema import RAW_LINES, read_tables, table_path
 
 BatchHook = Callable[[SparkSession, str, int], None]
 
@@ -124,33 +111,12 @@ def _read_state(
 
 def _partials(valid: DataFrame) -> dict[str, DataFrame]:
     """Per-batch partial aggregates; each merges associatively with earlier state."""
-    invoices = (
-        valid.where(F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no")
-        .agg(
-            F.min(F.when(F.col("customer_id").isNotNull(), F.struct("line_seq", "customer_id"))).alias("cust"),
-            F.min(F.when(F.col("country").isNotNull(), F.struct("line_seq", "country"))).alias("ctry"),
-            F.min("invoice_date").alias("invoice_date"),
-        )
-    )
-    customers = (
-        valid.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "country")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("invoice_date").alias("first_seen"))
-    )
-    codes = (
-        valid.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    names = (
-        valid.where(F.col("country").isNotNull())
-        .select("country")
-        .distinct()
-        .groupBy(fold(F.col("country")).alias("country_key"))
-        .agg(F.min("country").alias("name"))
-    )
-    return {"invoices": invoices, "customers": customers, "codes": codes, "names": names}
+    return {
+        "invoices": N.first_headers(valid),
+        "customers": N.customer_counts(valid),
+        "codes": N.description_counts(valid),
+        "names": N.country_names(valid),
+    }
 
 
 def _merge(name: str, prev: DataFrame | None, part: DataFrame) -> DataFrame:
@@ -168,61 +134,6 @@ def _merge(name: str, prev: DataFrame | None, part: DataFrame) -> DataFrame:
     return both.groupBy("country_key").agg(F.min("name").alias("name"))
 
 
-def derive_countries(names: DataFrame) -> DataFrame:
-    """Countries numbered in name order; the window covers the bounded set of country names."""
-    return conform(names.select(F.row_number().over(Window.orderBy("name")).alias("country_id"), "name"), COUNTRIES)
-
-
-def derive_customers(state: DataFrame, countries: DataFrame) -> DataFrame:
-    best = F.min(F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("country").alias("c"))))
-    customers = (
-        state.groupBy("customer_id")
-        .agg(best.alias("_b"), F.min("first_seen").alias("first_seen_at"))
-        .withColumn("country_key", fold(F.col("_b.c")))
-        .join(country_lookup(countries), "country_key", "left")
-    )
-    return conform(customers, CUSTOMERS)
-
-
-def derive_products(state: DataFrame) -> DataFrame:
-    top_desc = F.min(
-        F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("description").alias("d")))
-    )
-    per_code = state.groupBy("stock_code").agg(top_desc.alias("_b")).select(
-        "stock_code",
-        F.col("_b.d").alias("description"),
-        F.when(F.col("stock_code").isin(*NON_PRODUCT_CODES), 0).otherwise(1).alias("is_product"),
-    )
-    products = per_code.groupBy(fold(F.col("stock_code"))).agg(
-        F.min(F.struct("stock_code", "description", "is_product")).alias("_p")
-    ).select("_p.*")
-    return conform(products, PRODUCTS)
-
-
-def derive_invoices(state: DataFrame, countries: DataFrame) -> DataFrame:
-    invoices = state.select(
-        "invoice_no",
-        F.nullif(F.col("cust.customer_id"), F.lit(0).cast("long")).alias("customer_id"),
-        fold(F.col("ctry.country")).alias("country_key"),
-        "invoice_date",
-        F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)).cast("int").alias("is_cancelled"),
-    ).join(country_lookup(countries), "country_key", "left")
-    return conform(invoices, INVOICES)
-
-
-def _typed_items(valid: DataFrame, first_item_id: int) -> DataFrame:
-    typed = valid.select(
-        "line_seq",
-        "invoice_no",
-        "stock_code",
-        "description",
-        F.col("quantity").cast(T.IntegerType()).alias("quantity"),
-        F.round("unit_price", 2).cast(MONEY).alias("unit_price"),
-        "line_total",
-    )
-    return conform(number_by_key(typed, "line_seq", "item_id", first_item_id), INVOICE_ITEMS)
-
-
 def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, only_touched: bool) -> None:
     """Write a derived table partitioned by bucket; replace only the buckets present when ``only_touched``."""
     writer = df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy("bucket")
@@ -259,21 +170,21 @@ def process_batch(
         touched[name] = hit
 
     tables = f"{target}/tables"
-    items = _typed_items(valid, next_item)
+    items = N.build_invoice_items(valid, next_item)
     items.write.mode("overwrite").parquet(f"{table_path(tables, 'invoice_items')}/batch={batch_id:09d}")
     added = valid.count()
 
     no_names = spark.createDataFrame([], "country_key string, name string")
-    countries = derive_countries(_read_state(spark, target, "names", updated["names"], None) or no_names)
+    countries = N.number_countries(_read_state(spark, target, "names", updated["names"], None) or no_names)
     before = _read_state(spark, target, "names", manifest["names"], None)
-    ids_moved = before is None or countries.exceptAll(derive_countries(before)).limit(1).count() > 0
+    ids_moved = before is None or countries.exceptAll(N.number_countries(before)).limit(1).count() > 0
     countries.write.mode("overwrite").parquet(table_path(tables, "countries"))
     countries = spark.read.parquet(table_path(tables, "countries"))
 
     for name, table, derive in (
-        ("customers", "customers", lambda st: derive_customers(st, countries)),
-        ("invoices", "invoices", lambda st: derive_invoices(st, countries)),
-        ("codes", "products", derive_products),
+        ("customers", "customers", lambda st: N.customers_from(st, countries)),
+        ("invoices", "invoices", lambda st: N.invoices_from(st, countries)),
+        ("codes", "products", N.products_from),
     ):
         full = ids_moved and name != "codes"
         wanted = None if full else touched[name]
