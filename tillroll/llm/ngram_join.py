@@ -50,6 +50,8 @@ def similar_texts(
     least ``threshold``; ``linked_texts`` counts the different texts among
     them.  Words are compared in lower case.  A text of fewer than ``width``
     words is one shingle.  Null texts and texts without words link to nothing.
+    Ids should be unique: rows that repeat one keep the right class, but links
+    count every row.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
