@@ -24,7 +24,7 @@ def test_a_replaced_export_is_read_anew(spark, data_dir, scratch_dir):
 def test_a_stream_without_its_commit_log_fails_and_changes_nothing(spark, data_dir, scratch_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/raw_lines.parquet").limit(200)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        process_batch(spark, lines, 1, scratch_dir, buckets=2)
+        process_batch(spark, lines, 1, scratch_dir)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(f"{scratch_dir}/tables/invoice_items.parquet")
 

@@ -12,8 +12,10 @@ from tillroll.operators.clean import standardize_raw
 from tillroll.plans.load import load_retail_feed
 from tillroll.plans.sales import monthly_revenue
 from tillroll.schema import TABLE_NAMES, read_raw_lines, read_tables
-from tillroll.streaming.feed import process_batch, stream_retail_feed
-from tillroll.streaming.refresh import streaming_monthly_revenue
+from tillroll.session import checkpoint_root
+from tillroll.streaming import feed
+from tillroll.streaming.feed import process_batch, store_tables, stream_retail_feed
+from tillroll.streaming.refresh import streaming_monthly_revenue, update_monthly_revenue
 
 
 def _split_export(root: str, folder: str, parts: int) -> list[str]:
@@ -51,6 +53,7 @@ def test_stream_with_restart_equals_batch_load(spark, data_dir, scratch_dir, exp
     for part in export_parts[2:]:
         os.link(part, f"{source}/{os.path.basename(part)}")
     stream_retail_feed(spark, source, target, checkpoint).awaitTermination()
+    store_tables(spark, target)
 
     batch_root = f"{scratch_dir}/batch"
     raw = standardize_raw(read_raw_lines(spark, f"{data_dir}/sf0.001"))
@@ -66,8 +69,10 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch_dir, export_par
     batches = [spark.read.parquet(p) for p in export_parts[:2]]
     process_batch(spark, batches[0], 0, target)
     process_batch(spark, batches[1], 1, target)
+    store_tables(spark, target)
     first = {n: _rows(df) for n, df in read_tables(spark, f"{target}/tables").as_dict().items()}
     process_batch(spark, batches[1], 1, target)
+    store_tables(spark, target)
     again = {n: _rows(df) for n, df in read_tables(spark, f"{target}/tables").as_dict().items()}
     assert first == again
 
@@ -161,19 +166,31 @@ def valid_lines_count(spark, root):
     return valid_lines(standardize_raw(read_raw_lines(spark, root))).count()
 
 
-def test_batches_without_new_countries_rewrite_only_their_buckets(spark, data_dir, scratch_dir):
-    # The last of these six parts names no new country, so it takes the
-    # path that rewrites only the buckets its lines touch.
-    root = f"{data_dir}/sf0.01"
+def test_merged_state_and_repeated_batches_equal_a_batch_load(spark, data_dir, scratch_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
     staging = f"{scratch_dir}/parts"
     os.makedirs(staging)
-    parts = _split_export(root, staging, 6)
+    monkeypatch.setattr(feed, "MERGE_EVERY", 2)
     target = f"{scratch_dir}/stream"
-    for batch_id, part in enumerate(parts):
-        process_batch(spark, spark.read.parquet(part), batch_id, target, buckets=8)
+    for batch_id, part in enumerate(_split_export(root, staging, 5)):
+        for _ in range(2 if batch_id in (1, 4) else 1):
+            process_batch(spark, spark.read.parquet(part), batch_id, target)
+            update_monthly_revenue(spark, target, batch_id)
+    store_tables(spark, target)
     batch_root = f"{scratch_dir}/batch"
     load_retail_feed(spark, standardize_raw(read_raw_lines(spark, root)), batch_root).collect()
     streamed = read_tables(spark, f"{target}/tables").as_dict()
-    loaded = read_tables(spark, batch_root).as_dict()
+    loaded = read_tables(spark, batch_root)
     for name in TABLE_NAMES:
-        assert _rows(streamed[name]) == _rows(loaded[name]), name
+        assert _rows(streamed[name]) == _rows(loaded.table(name)), name
+    assert _rows(spark.read.parquet(f"{target}/monthly_revenue")) == _rows(monthly_revenue(loaded))
+
+
+def test_a_small_batch_writes_few_rows_and_leaves_no_staging(spark, data_dir, scratch_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/raw_lines.parquet").orderBy("line_seq")
+    last = lines.agg(F.max("line_seq")).first()[0]
+    process_batch(spark, lines.where(F.col("line_seq") <= last - 20), 0, scratch_dir)
+    process_batch(spark, lines.where(F.col("line_seq") > last - 20), 1, scratch_dir)
+    for name in feed.MERGES:
+        assert spark.read.parquet(f"{scratch_dir}/_state/{name}/batch=000000001").count() <= 20
+    assert not [x for x in os.listdir(checkpoint_root(spark).removeprefix("file:")) if x.startswith("batch-lines")]

@@ -59,15 +59,10 @@ def live_lines(t: RetailTables) -> DataFrame:
     return lines.join(live_invoices(t).select("invoice_no"), "invoice_no", "left_semi")
 
 
-def sales_by_invoice(t: RetailTables) -> DataFrame:
-    """Sales at invoice grain: one row per live invoice with at least one sales line.
-
-    Lines are summed per invoice before the join, so the shuffle carries one
-    partial row per invoice and map task rather than every line, and a very
-    large invoice is combined map-side.  Every revenue report starts here.
-    """
-    per_invoice = (
-        t.invoice_items.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+def sales_sums(items: DataFrame) -> DataFrame:
+    """Lines, units and revenue per invoice number, over lines with a positive quantity and price."""
+    return (
+        items.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
         .groupBy("invoice_no")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -75,8 +70,17 @@ def sales_by_invoice(t: RetailTables) -> DataFrame:
             F.sum("line_total").cast(REPORT_MONEY).alias("revenue"),
         )
     )
+
+
+def sales_by_invoice(t: RetailTables) -> DataFrame:
+    """Sales at invoice grain: one row per live invoice with at least one sales line.
+
+    Lines are summed per invoice before the join, so the shuffle carries one
+    partial row per invoice and map task rather than every line, and a very
+    large invoice is combined map-side.  Every revenue report starts here.
+    """
     headers = live_invoices(t).select("invoice_no", "customer_id", "country_id", "invoice_date")
-    return headers.join(per_invoice, "invoice_no").select(
+    return headers.join(sales_sums(t.invoice_items), "invoice_no").select(
         "invoice_no", "customer_id", "country_id", "invoice_date", "lines", "units", "revenue"
     )
 

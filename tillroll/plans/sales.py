@@ -38,19 +38,20 @@ def revenue_summary(t: RetailTables, sales: DataFrame | None = None) -> DataFram
     )
 
 
-def _monthly(sales: DataFrame) -> DataFrame:
+def monthly_totals(sales: DataFrame) -> DataFrame:
+    """Invoices and revenue per month of ``invoice_date``, over rows at invoice grain."""
     return sales.groupBy(month_label(F.col("invoice_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("invoices"), _sum_money("revenue").alias("revenue")
     )
 
 
+def with_order_value(months: DataFrame) -> DataFrame:
+    return months.withColumn("aov", exact_ratio(F.col("revenue"), F.col("invoices")))
+
+
 def monthly_revenue(t: RetailTables, sales: DataFrame | None = None) -> DataFrame:
     sales = sales if sales is not None else sales_by_invoice(t)
-    return (
-        _monthly(sales)
-        .withColumn("aov", exact_ratio(F.col("revenue"), F.col("invoices")))
-        .orderBy("month")
-    )
+    return with_order_value(monthly_totals(sales)).orderBy("month")
 
 
 def monthly_growth(t: RetailTables, sales: DataFrame | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def monthly_growth(t: RetailTables, sales: DataFrame | None = None) -> DataFrame
     sales = sales if sales is not None else sales_by_invoice(t)
     prev = F.lag("revenue").over(Window.orderBy("month"))
     return (
-        _monthly(sales)
+        monthly_totals(sales)
         .select("month", "revenue", prev.alias("prev_revenue"))
         .withColumn(
             "mom_growth_pct",

@@ -2,24 +2,15 @@
 
 Files of raw lines (in ``line_seq`` order across files) are read with a
 declared schema and a streaming checkpoint, so a restart resumes after the
-last committed batch.  Each micro-batch is handled in ``foreachBatch``:
-
-* its valid lines are summarised into partial aggregates (first customer and
-  country per invoice, line counts per customer and country, per code and
-  description, country spellings) and merged with the earlier state;
-* its lines are numbered after the previous maximum item_id and written to
-  their own partition of invoice_items;
-* customers, products and invoices are re-derived from the state, and
-  countries from the country spellings.
-
-State and derived tables are hash-bucketed by their key, and a batch only
-reads and rewrites the buckets its lines touch, so its cost follows the
-batch, not the size of the warehouse.  The one exception is a new country
-name: ids follow name order, so customers and invoices are then re-derived
-in full.  State written by batch ``k`` goes to folders named by ``k``, and a
-small manifest records which batch holds each bucket's latest state; a batch
-replayed after a failure reads the manifest of the batch before it and
-rewrites the same files.
+last finished batch.  A micro-batch only adds files, so its cost follows the
+batch and not the warehouse:
+
+* its lines, numbered after the previous ones, as a partition of invoice_items;
+* partial aggregates of its lines, from which the other four tables follow.
+
+``store_tables`` merges the partial aggregates into customers, products,
+invoices and countries, when a run ends or on a schedule.  A batch repeated
+after a failure rewrites its own files.
 """
 
 from __future__ import annotations
@@ -29,179 +20,100 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import fold
 from tillroll.operators import normalize as N
 from tillroll.operators.clean import standardize_raw, valid_lines
+from tillroll.operators.populations import sales_sums
 from tillroll.plans.overview import table_row_counts
-from tillroll.schema import RAW_LINES, read_tables, table_path
+from tillroll.schema import RAW_LINES, read_table, read_tables, table_path
+from tillroll.session import staged
+from tillroll.sources.warehouse import write_table
 
 BatchHook = Callable[[SparkSession, str, int], None]
 
-# The number of hash buckets of the state and derived tables is fixed when a
-# stream first runs (by default spark.sql.shuffle.partitions) and kept in its
-# commit log, so a restart with other settings still finds every key.
-
-# The key each state table is bucketed on; every row that feeds one derived
-# row (an invoice, a customer, a product ignoring case, a country) shares it.
-STATE_KEYS = {
-    "invoices": lambda: F.col("invoice_no"),
-    "customers": lambda: F.col("customer_id"),
-    "codes": lambda: fold(F.col("stock_code")),
-    "names": lambda: F.col("country_key"),
+# So many batches' partial aggregates are merged into one folder, which keeps
+# the number of files small.  Must stay the same while a stream lives.
+MERGE_EVERY = 100
+
+# How partial aggregates of the same key combine.
+MERGES = {
+    "headers": (["invoice_no"], {"cust": F.min, "ctry": F.min, "invoice_date": F.min}),
+    "sales": (["invoice_no"], {"lines": F.sum, "units": F.sum, "revenue": F.sum}),
+    "customers": (["customer_id", "country"], {"n": F.sum, "first_seen": F.min}),
+    "codes": (["stock_code", "description"], {"n": F.sum}),
+    "names": (["country_key"], {"name": F.min}),
 }
 
 
-def _bucket(name: str, buckets: int):
-    return F.pmod(F.xxhash64(STATE_KEYS[name]()), F.lit(buckets)).cast("int")
+def _batch_path(target: str, name: str, batch_id: int) -> str:
+    return f"{target}/_state/{name}/batch={batch_id:09d}"
 
 
-def _state_dir(target: str, name: str, batch_id: int) -> str:
-    return f"{target}/_state/{name}/batch={batch_id:09d}"
+def _parts(spark: SparkSession, target: str, name: str, first: int, last: int) -> DataFrame:
+    stored = spark.read.parquet(f"{target}/_state/{name}")
+    return stored.where(F.col("batch").between(first, last)).drop("batch")
+
 
+def _merged(name: str, parts: DataFrame) -> DataFrame:
+    keys, merges = MERGES[name]
+    return parts.groupBy(*keys).agg(*[merge(column).alias(column) for column, merge in merges.items()])
 
-def _manifest_path(target: str, batch_id: int) -> str:
-    return f"{target}/_state/manifest/batch={batch_id:09d}"
 
+def state(spark: SparkSession, target: str, name: str, last: int, only: DataFrame | None = None) -> DataFrame:
+    """The aggregates ``name`` over all lines up to batch ``last``, one row per key.
 
-def _commits_path(target: str) -> str:
-    return f"{target}/_state/commits"
+    ``only`` restricts them to its keys before they are merged.
+    """
+    single = (last + 1) // MERGE_EVERY * MERGE_EVERY
+    parts = _parts(spark, target, name, single, last)
+    if single:
+        parts = parts.unionByName(_parts(spark, target, f"{name}-merged", 0, single - 1))
+    if only is not None:
+        parts = parts.join(only, only.columns, "left_semi")
+    return _merged(name, parts)
 
 
-def _previous_batch(spark: SparkSession, target: str, batch_id: int) -> tuple[int | None, int, int | None]:
-    """Last committed batch before ``batch_id``, the next item id after it, and the bucket count.
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    """Add one micro-batch of raw lines to the lines and partial aggregates under ``target``.
 
-    Only the first batch may find no commit log: a later one that cannot read
-    it would start over and lose all earlier lines, so it fails instead.
+    Only the first batch may find no earlier one: a later one would start over
+    and lose all earlier lines, so it fails instead.
     """
-    if batch_id == 0:
-        return None, 1, None
-    commits = spark.read.parquet(_commits_path(target))
-    row = (
-        commits.where(F.col("batch_id") < batch_id)
-        .orderBy(F.col("batch_id").desc())
-        .select("batch_id", "next_item_id", "buckets")
-        .limit(1)
-        .collect()
-    )
-    if not row:
-        raise RuntimeError(f"the commit log of {target} holds no batch before {batch_id}")
-    return row[0][0], row[0][1], row[0][2]
-
-
-def _read_manifest(spark: SparkSession, target: str, batch_id: int | None) -> dict[str, dict[int, int]]:
-    """Per state table, the batch holding each bucket's latest state (tables x buckets rows)."""
-    manifest: dict[str, dict[int, int]] = {name: {} for name in STATE_KEYS}
-    if batch_id is None:
-        return manifest
-    for row in spark.read.parquet(_manifest_path(target, batch_id)).collect():
-        manifest[row["name"]][row["bucket"]] = row["version"]
-    return manifest
-
-
-def _read_state(
-    spark: SparkSession, target: str, name: str, versions: dict[int, int], wanted: set[int] | None
-) -> DataFrame | None:
-    paths = [
-        f"{_state_dir(target, name, version)}/bucket={bucket}"
-        for bucket, version in sorted(versions.items())
-        if wanted is None or bucket in wanted
-    ]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def _partials(valid: DataFrame) -> dict[str, DataFrame]:
-    """Per-batch partial aggregates; each merges associatively with earlier state."""
-    return {
-        "invoices": N.first_headers(valid),
-        "customers": N.customer_counts(valid),
-        "codes": N.description_counts(valid),
-        "names": N.country_names(valid),
-    }
-
-
-def _merge(name: str, prev: DataFrame | None, part: DataFrame) -> DataFrame:
-    both = part if prev is None else prev.unionByName(part)
-    if name == "invoices":
-        return both.groupBy("invoice_no").agg(
-            F.min("cust").alias("cust"), F.min("ctry").alias("ctry"), F.min("invoice_date").alias("invoice_date")
-        )
-    if name == "customers":
-        return both.groupBy("customer_id", "country").agg(
-            F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")
-        )
-    if name == "codes":
-        return both.groupBy("stock_code", "description").agg(F.sum("n").alias("n"))
-    return both.groupBy("country_key").agg(F.min("name").alias("name"))
-
-
-def _write_buckets(df: DataFrame, key: str, buckets: int, path: str, only_touched: bool) -> None:
-    """Write a derived table partitioned by bucket; replace only the buckets present when ``only_touched``."""
-    writer = df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy("bucket")
-    if only_touched:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
-def process_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int | None = None
-) -> None:
-    """Fold one micro-batch of raw lines into the state and the stored tables under ``target``.
-
-    ``buckets`` applies to a new stream only; a running one keeps its own.
+    next_item = 1
+    if batch_id > 0:
+        next_item = spark.read.parquet(_batch_path(target, "finished", batch_id - 1)).first()["next_item_id"]
+    items_path = f"{table_path(f'{target}/tables', 'invoice_items')}/batch={batch_id:09d}"
+    with staged(valid_lines(standardize_raw(batch)), "batch-lines") as valid:
+        N.build_invoice_items(valid, next_item).write.mode("overwrite").parquet(items_path)
+        items = spark.read.parquet(items_path)
+        partials = {
+            "headers": N.first_headers(valid),
+            "sales": sales_sums(items.where(F.col("invoice_no").isNotNull())),
+            "customers": N.customer_counts(valid),
+            "codes": N.description_counts(valid),
+            "names": N.country_names(valid),
+        }
+        for name, part in partials.items():
+            part.write.mode("overwrite").parquet(_batch_path(target, name, batch_id))
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        for name in MERGES:
+            recent = _merged(name, _parts(spark, target, name, batch_id + 1 - MERGE_EVERY, batch_id))
+            recent.write.mode("overwrite").parquet(_batch_path(target, f"{name}-merged", batch_id))
+    finished = spark.createDataFrame([(next_item + items.count(),)], "next_item_id long")
+    finished.write.mode("overwrite").parquet(_batch_path(target, "finished", batch_id))
+
+
+def store_tables(spark: SparkSession, target: str) -> None:
+    """Store countries, customers, products and invoices as of the last finished batch.
+
+    They lie with invoice_items under ``target/tables``, as a batch load would store them.
     """
-    prev_id, next_item, kept = _previous_batch(spark, target, batch_id)
-    buckets = kept or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    manifest = _read_manifest(spark, target, prev_id)
-    staged = f"{target}/_state/lines/batch={batch_id:09d}"
-    valid_lines(standardize_raw(batch)).write.mode("overwrite").parquet(staged)
-    valid = spark.read.parquet(staged)
-
-    updated = {name: dict(versions) for name, versions in manifest.items()}
-    touched: dict[str, set[int]] = {}
-    for name, part in _partials(valid).items():
-        part = part.withColumn("bucket", _bucket(name, buckets))
-        # At most ``buckets`` small integers reach the driver.
-        hit = {row[0] for row in part.select("bucket").distinct().collect()}
-        prev = _read_state(spark, target, name, manifest[name], hit)
-        merged = _merge(name, prev, part.drop("bucket")).withColumn("bucket", _bucket(name, buckets))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(_state_dir(target, name, batch_id))
-        for bucket in hit:
-            updated[name][bucket] = batch_id
-        touched[name] = hit
-
     tables = f"{target}/tables"
-    items = N.build_invoice_items(valid, next_item)
-    items.write.mode("overwrite").parquet(f"{table_path(tables, 'invoice_items')}/batch={batch_id:09d}")
-    added = valid.count()
-
-    no_names = spark.createDataFrame([], "country_key string, name string")
-    countries = N.number_countries(_read_state(spark, target, "names", updated["names"], None) or no_names)
-    before = _read_state(spark, target, "names", manifest["names"], None)
-    ids_moved = before is None or countries.exceptAll(N.number_countries(before)).limit(1).count() > 0
-    countries.write.mode("overwrite").parquet(table_path(tables, "countries"))
-    countries = spark.read.parquet(table_path(tables, "countries"))
-
-    for name, table, derive in (
-        ("customers", "customers", lambda st: N.customers_from(st, countries)),
-        ("invoices", "invoices", lambda st: N.invoices_from(st, countries)),
-        ("codes", "products", N.products_from),
-    ):
-        full = ids_moved and name != "codes"
-        wanted = None if full else touched[name]
-        if not full and not wanted:
-            continue
-        state = _read_state(spark, target, name, updated[name], wanted)
-        if state is not None:
-            _write_buckets(derive(state), name, buckets, table_path(tables, table), only_touched=not full)
-
-    rows = [(name, bucket, version) for name, versions in updated.items() for bucket, version in versions.items()]
-    spark.createDataFrame(rows, "name string, bucket int, version long").write.mode("overwrite").parquet(
-        _manifest_path(target, batch_id)
-    )
-    commit = spark.createDataFrame(
-        [(batch_id, next_item + added, buckets)], "batch_id long, next_item_id long, buckets int"
-    )
-    commit.write.mode("append").parquet(_commits_path(target))
+    last = spark.read.parquet(f"{target}/_state/finished").agg(F.max("batch")).first()[0]
+    write_table(N.number_countries(state(spark, target, "names", last)), tables, "countries", "overwrite")
+    countries = read_table(spark, tables, "countries")
+    write_table(N.customers_from(state(spark, target, "customers", last), countries), tables, "customers", "overwrite")
+    write_table(N.products_from(state(spark, target, "codes", last)), tables, "products", "overwrite")
+    write_table(N.invoices_from(state(spark, target, "headers", last), countries), tables, "invoices", "overwrite")
 
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -225,13 +137,14 @@ def stream_retail_feed(
     """Start the streaming load of ``source`` into ``target``; returns the StreamingQuery.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running and picks up new files as they arrive.
+    otherwise it keeps running and picks up new files as they arrive.  Call
+    ``store_tables`` to bring the keyed tables up to date.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, target)
         if after_batch is not None:
-            after_batch(spark, f"{target}/tables", batch_id)
+            after_batch(spark, target, batch_id)
 
     writer = raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint

@@ -3,36 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.clean import standardize_raw, valid_lines
+from tillroll.operators.clean import cancellation_flag, standardize_raw, valid_lines
 from tillroll.plans.load import copy_warehouse, merge_into_warehouse
 from tillroll.plans.rfm import rfm_segments
-from tillroll.plans.sales import monthly_revenue
-from tillroll.schema import read_tables
-from tillroll.streaming.feed import raw_stream, stream_retail_feed
+from tillroll.plans.sales import monthly_totals, with_order_value
+from tillroll.schema import REPORT_MONEY, read_tables
+from tillroll.session import staged
+from tillroll.streaming.feed import raw_stream, state, stream_retail_feed
 
 
-def write_monthly_revenue(output: str):
-    """Batch hook: rewrite the monthly sales report from the current tables."""
+def _touched_months(spark: SparkSession, target: str, touched: DataFrame, last: int) -> DataFrame:
+    """Monthly totals of the ``touched`` invoices alone, as of batch ``last``."""
+    headers = state(spark, target, "headers", last, touched)
+    live = headers.where(cancellation_flag(F.col("invoice_no")) == 0)
+    return monthly_totals(live.join(state(spark, target, "sales", last, touched), "invoice_no"))
 
-    def hook(spark: SparkSession, tables_root: str, batch_id: int) -> None:
-        monthly_revenue(read_tables(spark, tables_root)).write.mode("overwrite").parquet(output)
 
-    return hook
+def update_monthly_revenue(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Move the monthly totals on by one batch and rewrite ``target/monthly_revenue``.
+
+    Only the invoices that the batch touches are counted again, as they are now
+    and as they were before; the difference is added to the totals so far.
+    """
+    months = f"{target}/_state/months"
+    touched = spark.read.parquet(f"{target}/_state/headers/batch={batch_id:09d}").select("invoice_no")
+    totals = _touched_months(spark, target, touched, batch_id)
+    if batch_id > 0:
+        before = _touched_months(spark, target, touched, batch_id - 1)
+        totals = totals.unionByName(spark.read.parquet(f"{months}/batch={batch_id - 1:09d}")).unionByName(
+            before.select("month", (-F.col("invoices")).alias("invoices"), (-F.col("revenue")).alias("revenue"))
+        )
+    totals = totals.groupBy("month").agg(F.sum("invoices").alias("invoices"), F.sum("revenue").cast(REPORT_MONEY).alias("revenue"))
+    path = f"{months}/batch={batch_id:09d}"
+    totals.where("invoices > 0").write.mode("overwrite").parquet(path)
+    with_order_value(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{target}/monthly_revenue")
 
 
 def streaming_monthly_revenue(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
 ):
-    """Stream the export into tables under ``target`` and keep ``target/monthly_revenue`` current.
+    """Stream the export into ``target`` and keep ``target/monthly_revenue`` current after every batch.
 
     Late lines are never dropped: an invoice's month follows its earliest
-    line, so a late line can move an invoice to an earlier month, and the
-    report is recomputed from the updated tables after every batch.
+    line, so a late line can move an invoice to an earlier month.
     """
-    return stream_retail_feed(
-        spark, source, target, checkpoint, files_per_batch, write_monthly_revenue(f"{target}/monthly_revenue")
-    )
+    return stream_retail_feed(spark, source, target, checkpoint, files_per_batch, update_monthly_revenue)
 
 
 def rfm_incremental_refresh(
@@ -49,9 +66,8 @@ def rfm_incremental_refresh(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:09d}"
-        staged = f"{warehouse}/_batches/{tag}"
-        valid_lines(standardize_raw(batch)).write.mode("overwrite").parquet(staged)
-        merge_into_warehouse(spark, spark.read.parquet(staged), warehouse, items_partition=tag)
+        with staged(valid_lines(standardize_raw(batch)), "batch-lines") as valid:
+            merge_into_warehouse(spark, valid, warehouse, items_partition=tag)
         rfm_segments(read_tables(spark, warehouse)).write.mode("overwrite").parquet(output)
 
     return (
