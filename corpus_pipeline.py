@@ -38,7 +38,10 @@ def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A row that repeats both id and text stays once; documents without text all stay.
     """
     copies = similar_texts(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Ids are checked on their own first, so that texts are shuffled only if some id repeats.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
