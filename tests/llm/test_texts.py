@@ -114,6 +114,20 @@ def test_quality_language_and_domain_scores(spark, data_dir):
     assert means[True] < means[False]
 
 
+def test_domain_scores_know_rare_words_of_a_large_corpus(spark):
+    rng = random.Random(2)
+    common = [" ".join(rng.choices(["the", "of", "and", "to", "in"], k=40_000)) for _ in range(20)]
+    docs = _docs(spark, [*common, "of myosin the", "of gasket the", "of gasket the", "of myosin the", None])
+    target = spark.createDataFrame([(t,) for t in [*common, "of myosin and", "to myosin the", "in myosin the"]], "text string")
+    scores = {}
+    for share in (2e-5, 2.0):  # with and without frequent words known everywhere
+        rows = domain_loss.cross_entropy_difference(docs, target, word_share=share, pair_share=share).collect()
+        scores[share] = {r.doc_id: r.difference for r in rows}
+        assert len(rows) == len(common) + 5 and scores[share][20] < scores[share][21] - 0.3
+    assert scores[2.0].pop(24) is scores[2e-5].pop(24) is None
+    assert all(abs(x - scores[2.0][i]) < 1e-9 for i, x in scores[2e-5].items())
+
+
 def test_odd_and_empty_tables(spark, scratch_dir):
     docs, none = _docs(spark), _docs(spark, [])
     model = quality.fit_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
