@@ -128,6 +128,14 @@ def test_domain_scores_know_rare_words_of_a_large_corpus(spark):
     assert all(abs(x - scores[2.0][i]) < 1e-9 for i, x in scores[2e-5].items())
 
 
+def test_a_rare_language_is_known_in_a_large_table(spark):
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("what the other thing is there for").alias("text"), F.lit("en").alias("lang"), F.lit("a.org").alias("source"))
+    rare = [(20_000 + i, "hvað er þetta og hvar er það núna", "is" if i else None, "b.is") for i in range(9)]
+    docs = rows.union(spark.createDataFrame(rare, "doc_id long, text string, lang string, source string"))
+    found = language.identify_languages(docs).groupBy("source", "identified.language", "identified.accepted").count().collect()
+    assert {tuple(r) for r in found} == {("a.org", "en", True, 12_000), ("b.is", "is", True, 9)}
+
+
 def test_odd_and_empty_tables(spark, scratch_dir):
     docs, none = _docs(spark), _docs(spark, [])
     model = quality.fit_quality(none, spark.createDataFrame([], "doc_id long, quality int"))

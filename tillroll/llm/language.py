@@ -16,14 +16,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import in_slices, sums_by_text, text_bytes
 from tillroll.session import fresh_dir
 
 BUCKETS = 1 << 14
-SHARE = 1e-3  # of declared documents that a language needs; at most 1 / SHARE languages are told apart
+LEAST = 5  # documents that must declare a language, however many there are in all
+SHARE = 1e-3  # of all declared documents, which is enough in a small table
 EVIDENCE = 50  # trigrams that count as independent, at most
 SMOOTHING = 20.0  # documents that the next wider level is worth
 
@@ -87,23 +88,26 @@ def identify_languages(
     declares[:n] = np.log((declares[:n] + 0.5) / (declares[:n].sum(axis=0) + 0.5 * n))
     overall = (overall + 1) / (overall.sum() + n)
     path = fresh_dir(spark, "host-languages")
-    _host_priors(votes, overall).write.parquet(path)
+    _host_votes(votes).write.parquet(path)
     hosts = spark.read.parquet(path)
 
     @F.arrow_udf("struct<language:string,probability:double>")
-    def decide(texts: pa.Array, said: pa.Array, priors: pa.Array) -> pa.Array:
+    def decide(texts: pa.Array, said: pa.Array, of_host: pa.Array, of_suffix: pa.Array) -> pa.Array:
         known = pc.fill_null(pc.index_in(said, pa.array(languages)), n).to_numpy(zero_copy_only=False)
-        weight = _likelihoods(texts, shared.value) + declares[known]
-        weight += np.log([overall if x is None else x for x in priors.to_pylist()]).reshape(-1, n)
-        weight = np.exp(weight - weight.max(axis=1, keepdims=True, initial=-np.inf))
-        best = weight.argmax(axis=1)
-        share = weight.max(axis=1, initial=0) / weight.sum(axis=1)
+        best, share = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for at in range(0, len(texts), 250):
+            part = slice(at, at + 250)
+            weight = _likelihoods(texts[part], shared.value) + declares[known[part]]
+            weight += np.log(_smoothed(of_host[part], _smoothed(of_suffix[part], overall)))
+            weight = np.exp(weight - weight.max(axis=1, keepdims=True))
+            best[part] = weight.argmax(axis=1)
+            share[part] = weight.max(axis=1) / weight.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(languages).take(pa.array(best)), pa.array(share)], ["language", "probability"])
 
     # The document travels as one value, so its columns may have any names.
     whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     rows = docs.select(whole.alias("_doc"), text.alias("_text"), declared.alias("_declared"), host.alias("_host"), has_text.alias("_has"))
-    found = decide(F.col("_text"), F.col("_declared"), F.col("_prior"))
+    found = decide(F.col("_text"), F.col("_declared"), F.col("_host_votes"), F.col("_suffix_votes"))
     joined = rows.join(hosts, "_host", "left").withColumn("_found", found)
     return joined.select("_doc.*", _decision(F.col("_found"), F.col("_has")).alias(out))
 
@@ -131,22 +135,24 @@ def _likelihoods(texts: pa.Array, model: np.ndarray) -> np.ndarray:
 def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Declared languages with enough documents, and their trigram counts over all of these documents."""
     numbers = docs.where("declared is not null").groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
-    least = F.sum("n").over(Window.partitionBy(F.lit(0))) * SHARE
-    languages = sorted(x[0] for x in numbers.withColumn("least", least).where("n >= least").select("declared").collect())
+    all_ = numbers.agg(F.sum("n")).first()[0] or 0
+    languages = sorted(x[0] for x in numbers.where(F.col("n") >= min(LEAST, all_ * SHARE)).select("declared").collect())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in batches:
             numbers = pc.index_in(batch.column("declared"), pa.array(languages)).to_numpy(zero_copy_only=False)
-            for at in range(0, batch.num_rows, 250):
-                grams, offsets = _trigrams(batch.column("text").slice(at, 250))
-                place = np.repeat(numbers[at : at + 250].astype(np.int64) * BUCKETS, np.diff(offsets)) + grams
-                total += np.bincount(place, minlength=total.size).reshape(total.shape)
-        language, bucket = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(language, pa.int32()), pa.array(bucket, pa.int32()), pa.array(total[language, bucket])],
-            ["language", "bucket", "n"],
-        )
+            order = np.argsort(numbers, kind="stable")  # one language after the other, so that one row of counts is enough
+            begin = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+            for rows in np.split(order, begin[1:]) if len(order) else []:
+                total = np.zeros(BUCKETS, np.int64)
+                for at in range(0, len(rows), 250):
+                    total += np.bincount(_trigrams(batch.column("text").take(pa.array(rows[at : at + 250])))[0], minlength=BUCKETS)
+                bucket = np.flatnonzero(total)
+                language = np.full(len(bucket), numbers[rows[0]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(language, pa.int32()), pa.array(bucket, pa.int32()), pa.array(total[bucket])],
+                    ["language", "bucket", "n"],
+                )
 
     counts = np.zeros((len(languages), BUCKETS))
     if languages:
@@ -156,18 +162,22 @@ def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, counts
 
 
-def _host_priors(votes: DataFrame, overall: np.ndarray) -> DataFrame:
-    """Each host's share of languages, smoothed towards its suffix's, and those towards the corpus's."""
-    sums = [F.sum(F.when(F.col("number") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(overall))]
-    hosts = votes.where("host is not null").groupBy("host").agg(*sums).withColumn("suffix", address_suffix(F.col("host")))
-    again = [F.sum(f"n{i}").alias(f"s{i}") for i in range(len(overall))]
-    suffixes = hosts.where("suffix is not null").groupBy("suffix").agg(*again)
+def _host_votes(votes: DataFrame) -> DataFrame:
+    """How many documents of each host, and of its address suffix, are in which language; only languages that occur."""
+    votes = votes.where("host is not null").withColumn("suffix", address_suffix(F.col("host")))
 
-    def smoothed(prefix: str, wider: list[Column]) -> list[Column]:
-        own = [F.coalesce(f"{prefix}{i}", F.lit(0)) for i in range(len(overall))]
-        total = sum(own[1:], own[0])
-        return [(x + SMOOTHING * w) / (total + SMOOTHING) for x, w in zip(own, wider)]
+    def listed(key: str) -> DataFrame:
+        counts = votes.where(F.col(key).isNotNull()).groupBy(key, "number").agg(F.sum("n").alias("n"))
+        return counts.groupBy(key).agg(F.collect_list(F.struct("number", "n")).alias(f"_{key}_votes"))
 
-    joined = hosts.join(suffixes, "suffix", "left")
-    priors = smoothed("n", smoothed("s", [F.lit(float(x)) for x in overall]))
-    return joined.select(F.col("host").alias("_host"), F.array(*priors).alias("_prior"))
+    hosts = listed("host").withColumn("suffix", address_suffix(F.col("host")))
+    return hosts.join(listed("suffix"), "suffix", "left").select(F.col("host").alias("_host"), "_host_votes", "_suffix_votes")
+
+
+def _smoothed(votes: pa.Array, wider: np.ndarray) -> np.ndarray:
+    """Shares of the languages by row, smoothed towards ``wider``."""
+    counts = np.zeros((len(votes), wider.shape[-1]))
+    rows = np.repeat(np.arange(len(votes)), pc.fill_null(pc.list_value_length(votes), 0).to_numpy(zero_copy_only=False))
+    flat = votes.flatten()
+    counts[rows, flat.field("number").to_numpy()] = flat.field("n").to_numpy()
+    return (counts + SMOOTHING * wider) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
