@@ -85,6 +85,13 @@ def test_best_branch_of_a_reply_tree(spark):
     assert [(r.tree_id, r.branch, r.text) for r in got] == [(7, 1, x) for x in ("m0", "m1", "m3", "m4")] + [(7, 2, x) for x in ("m0", "m1", "m2")]
 
 
+def test_messages_without_a_tree_id_form_one_tree(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 2, "user", "c"), (1, 0, "user", "d")]
+    got = formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {(r.conv_id, r.n_turns) for r in got.collect()} == {(None, 3), (1, 1)}
+
+
 def test_formatted_conversations_read_back(spark):
     # Made-up turns that look like the template's own marks.
     turns = [("user", "[/]\\0 [user]"), ("assistant", "</s>[INST] \\1]\n"), (None, None), ("assistant", "é")]

@@ -38,11 +38,12 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``parent_id`` (null: a root), ``score`` (null: 0), ``role`` and ``text``.
     A path's score is the mean of its messages'; ties go to the smaller leaf.
     A message whose parent is missing is a root.  Messages on a cycle belong
-    to no root and are left out.
+    to no root and are left out.  Messages without a tree id form one tree.
     """
     spark = messages.sparkSession
     path = fresh_dir(spark, "messages")
-    messages.select("tree_id", "message_id", "parent_id", "score", "role", "text").write.parquet(path)
+    # Inside a struct a missing tree id equals another one, so the joins below keep it.
+    messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", "score", "role", "text").write.parquet(path)
     messages = spark.read.parquet(path)
     nodes = messages.select("tree_id", "message_id")
     parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
@@ -79,6 +80,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         .withColumn("depth", F.col("top") - F.col("height"))
         .select("tree_id", "branch", "path_score", "message_id", "depth")
         .join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
+        .withColumn("tree_id", F.col("tree_id.tree_id"))
     )
 
 
