@@ -15,13 +15,16 @@ from tillroll.llm import (
     language,
     ngram_join,
     packing,
+    pieces,
     quality,
     reply_trees,
+    role_repair,
     token_store,
     vector_search,
     warc,
 )
 from tillroll.llm.encoding import tokenizer_path
+from tillroll.llm.turns import joined_sha256
 from tillroll.session import fresh_dir
 
 END_ID = 2
@@ -116,3 +119,42 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of its repaired messages.
+
+    ``conversations`` (``conv_id``) names all of them, as some may have no messages.
+    ``gaps`` counts the turn numbers that are missing between the first and the last.
+    """
+    turns = role_repair.checked_turns(messages)
+    path = fresh_dir(turns.sparkSession, "repairs")
+    role_repair.find_repairs(turns).write.parquet(path)
+    repairs = turns.sparkSession.read.parquet(path)
+    faults = turns.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")),
+    )
+    lines = role_repair.repaired_turns(turns, repairs).select("conv_id", "step", F.concat_ws(":", "role", "text").alias("line"))
+    digests = joined_sha256(lines, ["conv_id"], ["step"], "line", "\n")
+    found = conversations.distinct().join(faults.join(repairs, "conv_id"), "conv_id", "left").join(digests, "conv_id", "left")
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece tokens of all documents and the texts that they decode to, as digests."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    tokens = pieces.encode_pieces(_table(spark, root, "documents"), model)
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded_text("token_ids", model), 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("byte_ends", F.lit(-1)), F.lit(0)).alias("covered_bytes"),
+    )
