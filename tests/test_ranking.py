@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import exact_ratio
-from tillroll.operators.numbering import number_by_key
+from tillroll.operators.numbering import STEPS, number_by_key, with_key_range
 from tillroll.operators.ranking import global_rank, global_tile
 
 
@@ -36,6 +36,16 @@ def test_numbering_by_sparse_key(spark):
     assert got == list(range(10, 510))
 
 
+def test_far_off_keys_leave_ranges_small(spark):
+    near = spark.range(20_000).select(F.col("id").alias("seq"))
+    df = near.union(spark.createDataFrame([(-(2**62),), (2**62,), (2**62 + 1,)], "seq long"))
+    for rows_per_range in (5, 1_000_000):
+        sizes = with_key_range(df, "seq", rows_per_range).groupBy("_range").count()
+        assert sizes.agg(F.max("count")).first()[0] <= 3 * 20_000 / STEPS
+        numbered = number_by_key(df, "seq", "n", rows_per_range=rows_per_range)
+        assert [r.n for r in numbered.orderBy("seq").collect()] == list(range(1, 20_004))
+
+
 def test_exact_ratio_rounds_once_half_away_from_zero(spark):
     df = spark.createDataFrame(
         [(100, 20001), (1, 8), (-1, 8), (5, 0), (2, 3), (1, 200), (-1, 200)], "a long, b long"

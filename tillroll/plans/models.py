@@ -79,14 +79,14 @@ def churn_examples(t: RetailTables, horizon_months: int = 3, least_active: float
     """Training rows: RFM at each past quarter start, churned = no sales in the next ``horizon_months``.
 
     ``horizon_months`` is a whole number of quarters; snapshots whose horizon
-    the data does not reach are left out.  So are snapshots after which less
+    ends after the latest invoice are left out, as their customers may still return.  So are snapshots after which less
     than ``least_active`` of the customers bought anything: that is a gap in
     the records, not churn.
     """
     if horizon_months % 3:
         raise ValueError("horizon_months must be a whole number of quarters")
     values = quarter_end_values(t)
-    latest = values.agg(F.max("quarter_end")).scalar()
+    latest = t.invoices.agg(F.to_date(F.max("invoice_date"))).scalar()
     horizon = F.last_day(F.add_months("quarter_end", horizon_months))
     active = F.coalesce(F.col("next_sale") <= horizon, F.lit(False))
     labelled = values.where(horizon <= latest).select(

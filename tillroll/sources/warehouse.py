@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ def write_tables(t: RetailTables, root: str, mode: str = "overwrite") -> RetailT
 # Layout for reads that filter invoices by month or cancellation and join
 # invoices with their lines: invoices partitioned by month and cancellation,
 # both fact tables bucketed and sorted on invoice_no with Bloom filters on
-# customer and stock code, the dimensions sorted on their keys so
-# Parquet row-group statistics skip most files on point lookups.
+# customer and stock code, the dimensions sorted so that Parquet row-group
+# statistics skip most files on point lookups.  A country's customers lie together.
+# Its invoices, which the buckets scatter, are read from a second copy of the
+# headers, partitioned by country and sorted by date.
 CLUSTER_SORT = {
     "countries": ("country_id",),
-    "customers": ("customer_id",),
+    "customers": ("country_id", "customer_id"),
     "products": ("stock_code",),
 }
 
@@ -43,12 +47,21 @@ def write_clustered(t: RetailTables, root: str, buckets: int, database: str | No
     prefix = f"{database}." if database else ""
     for name, keys in CLUSTER_SORT.items():
         df = conform(getattr(t, name), TABLE_SCHEMAS[name])
-        df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
-            table_path(root, name)
-        )
+        sorted_ = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        sorted_.write.mode("overwrite").option(f"parquet.bloom.filter.enabled#{keys[-1]}", "true").parquet(table_path(root, name))
     invoices = conform(t.invoices, TABLE_SCHEMAS["invoices"]).withColumn(
         "invoice_month", month_label(F.col("invoice_date"))
     )
+    # Ranges split a country with most of the invoices over many tasks, and leave small ones whole.
+    by_country = ("country_id", "invoice_date", "invoice_no")
+    (
+        conform(t.invoices, TABLE_SCHEMAS["invoices"])
+        .repartitionByRange(*by_country)
+        .sortWithinPartitions(*by_country)
+        .write.mode("overwrite")
+        .partitionBy("country_id")
+        .parquet(table_path(root, "invoices_by_country"))
+    )
     # Hash-partitioning on the bucket key first gives each write task one
     # bucket, so the layout holds buckets x months files, not tasks x that.
     (
@@ -110,11 +123,29 @@ def read_months(spark: SparkSession, root: str, first: str, last: str, database:
     return conform(invoices.where(F.col("invoice_month").between(first, last)), TABLE_SCHEMAS["invoices"])
 
 
-def read_clustered(spark: SparkSession, root: str, database: str | None = None) -> RetailTables:
+def read_country(spark: SparkSession, root: str, country_id: int) -> DataFrame:
+    """Invoices of one country; other countries' files are not opened."""
+    invoices = spark.read.parquet(table_path(root, "invoices_by_country"))
+    return conform(invoices.where(F.col("country_id") == country_id), TABLE_SCHEMAS["invoices"])
+
+
+def read_clustered(
+    spark: SparkSession,
+    root: str,
+    database: str | None = None,
+    since: dt.date | None = None,
+    before: dt.date | None = None,
+) -> RetailTables:
+    """The stored tables; with ``since`` or ``before`` only invoices from, or up to but excluding, that date.
+
+    Files of months outside these dates are not opened.
+    """
     prefix = f"{database}." if database else ""
     plain = {n: conform(spark.read.parquet(table_path(root, n)), TABLE_SCHEMAS[n]) for n in CLUSTER_SORT}
-    facts = {
-        n: conform(spark.table(f"{prefix}{_table_name(root, n)}"), TABLE_SCHEMAS[n])
-        for n in ("invoices", "invoice_items")
-    }
+    invoices, items = (spark.table(f"{prefix}{_table_name(root, n)}") for n in ("invoices", "invoice_items"))
+    if since is not None:
+        invoices = invoices.where((F.col("invoice_month") >= f"{since:%Y-%m}") & (F.col("invoice_date") >= F.lit(since)))
+    if before is not None:
+        invoices = invoices.where((F.col("invoice_month") <= f"{before:%Y-%m}") & (F.col("invoice_date") < F.lit(before)))
+    facts = {"invoices": conform(invoices, TABLE_SCHEMAS["invoices"]), "invoice_items": conform(items, TABLE_SCHEMAS["invoice_items"])}
     return RetailTables(**plain, **facts)
