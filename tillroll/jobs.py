@@ -14,7 +14,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_customer_id
 from tillroll.operators import clean, merge, normalize, populations, quality, repair
-from tillroll.plans import approx, baskets, customers, load, migration, models, overview, returns, rfm, sales, suite
+from tillroll.plans import (
+    approx,
+    baskets,
+    customers,
+    forecast,
+    load,
+    migration,
+    models,
+    overview,
+    recommend,
+    returns,
+    rfm,
+    sales,
+    suite,
+)
 from tillroll.schema import RetailTables, read_raw_lines, read_tables
 from tillroll.session import fresh_dir
 from tillroll.sources import warehouse
@@ -403,6 +417,14 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_risk_model(_tables(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_products(_tables(spark, root))
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_product_demand(_tables(spark, root))
+
+
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sales.basket_size_distribution(_tables(spark, root))
 

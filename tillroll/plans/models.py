@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.migration import quarter_end_values
 from tillroll.plans.rfm import rfm_base
 from tillroll.schema import RetailTables
-from tillroll.session import fresh_dir
+from tillroll.session import stored
 
 FEATURES = ("log_recency", "log_frequency", "log_monetary")
 
@@ -37,16 +37,9 @@ def _log_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once, so that a model's many passes do not scan the invoice lines again."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def rfm_cluster_segments(t: RetailTables, k: int = 4, seed: int = 7, as_of=None) -> DataFrame:
     """Each customer's cluster (0..k-1, ordered by mean monetary value, 0 lowest) and distance to its centre."""
-    base = _log_features(_stored(rfm_base(t, as_of), "customer-values"))
+    base = _log_features(stored(rfm_base(t, as_of), "customer-values"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
@@ -122,7 +115,7 @@ def churn_risk_model(t: RetailTables, horizon_months: int = 3, as_of=None) -> Da
     The probability is null if the history is too short to learn from, or
     shows only customers who left or only customers who stayed.
     """
-    examples = _stored(churn_examples(t, horizon_months), "churn-examples")
+    examples = stored(churn_examples(t, horizon_months), "churn-examples")
     if examples.select("churned").distinct().count() < 2:
         values = ("customer_id", "recency", "frequency", "monetary")
         return rfm_base(t, as_of).select(*values, F.lit(None).cast("double").alias("churn_probability"))
