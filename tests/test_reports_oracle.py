@@ -7,7 +7,7 @@ import pytest
 from tests.oracle import assert_same
 from tillroll import jobs
 from tillroll.operators import repair
-from tillroll.plans import baskets, customers, migration, overview, rfm, sales
+from tillroll.plans import baskets, bridge, customers, descriptions, migration, overview, pricing, rfm, sales, waiting
 
 REPORTS = [
     ("table_row_counts", overview.TABLE_ROW_COUNTS_SQL, False),
@@ -48,6 +48,10 @@ REPORTS = [
     ("rfm_segment_summary", rfm.RFM_SEGMENT_SUMMARY_SQL, True),
     ("customer_value_migration", migration.CUSTOMER_VALUE_MIGRATION_SQL, True),
     ("products_bought_together", baskets.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("time_to_next_order", waiting.TIME_TO_NEXT_ORDER_SQL, False),
+    ("customer_revenue_bridge", bridge.CUSTOMER_REVENUE_BRIDGE_SQL, False),
+    ("price_response", pricing.PRICE_RESPONSE_SQL, False),
+    ("similar_descriptions", descriptions.SIMILAR_DESCRIPTIONS_SQL, False),
     ("reconcile_retail_feed", repair.RECONCILE_RETAIL_FEED_SQL, False),
 ]
 

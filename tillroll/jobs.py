@@ -17,17 +17,23 @@ from tillroll.operators import clean, merge, normalize, populations, quality, re
 from tillroll.plans import (
     approx,
     baskets,
+    bridge,
     customers,
+    descriptions,
     forecast,
+    lifetime,
     load,
     migration,
     models,
     overview,
+    pricing,
     recommend,
     returns,
     rfm,
     sales,
+    sequences,
     suite,
+    waiting,
 )
 from tillroll.schema import RetailTables, read_raw_lines, read_tables
 from tillroll.session import fresh_dir
@@ -425,6 +431,30 @@ def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_product_demand(_tables(spark, root))
 
 
+def expected_customer_value(spark: SparkSession, root: str) -> DataFrame:
+    return lifetime.expected_customer_value(_tables(spark, root))
+
+
+def time_to_next_order(spark: SparkSession, root: str) -> DataFrame:
+    return waiting.time_to_next_order(_tables(spark, root))
+
+
+def customer_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return bridge.customer_revenue_bridge(_tables(spark, root))
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_response(_tables(spark, root))
+
+
+def similar_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return descriptions.similar_descriptions(_tables(spark, root))
+
+
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.purchase_sequences(_tables(spark, root))
+
+
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sales.basket_size_distribution(_tables(spark, root))
 
