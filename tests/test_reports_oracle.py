@@ -7,7 +7,21 @@ import pytest
 from tests.oracle import assert_same
 from tillroll import jobs
 from tillroll.operators import repair
-from tillroll.plans import baskets, bridge, customers, descriptions, migration, overview, pricing, rfm, sales, waiting
+from tillroll.plans import (
+    baskets,
+    bridge,
+    customers,
+    descriptions,
+    home_country,
+    migration,
+    overlap,
+    overview,
+    pricing,
+    rfm,
+    sales,
+    waiting,
+)
+from tillroll.streaming import dormant
 
 REPORTS = [
     ("table_row_counts", overview.TABLE_ROW_COUNTS_SQL, False),
@@ -52,6 +66,9 @@ REPORTS = [
     ("customer_revenue_bridge", bridge.CUSTOMER_REVENUE_BRIDGE_SQL, False),
     ("price_response", pricing.PRICE_RESPONSE_SQL, False),
     ("similar_descriptions", descriptions.SIMILAR_DESCRIPTIONS_SQL, False),
+    ("customer_country_history", home_country.CUSTOMER_COUNTRY_HISTORY_SQL, False),
+    ("customer_overlap", overlap.CUSTOMER_OVERLAP_SQL, False),  # exact at this size
+    ("dormant_customer_alerts", dormant.DORMANT_CUSTOMER_ALERTS_SQL, False),
     ("reconcile_retail_feed", repair.RECONCILE_RETAIL_FEED_SQL, False),
 ]
 

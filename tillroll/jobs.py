@@ -21,10 +21,12 @@ from tillroll.plans import (
     customers,
     descriptions,
     forecast,
+    home_country,
     lifetime,
     load,
     migration,
     models,
+    overlap,
     overview,
     pricing,
     recommend,
@@ -38,7 +40,7 @@ from tillroll.plans import (
 from tillroll.schema import RetailTables, read_raw_lines, read_tables
 from tillroll.session import fresh_dir
 from tillroll.sources import warehouse
-from tillroll.streaming import feed, hourly, refresh
+from tillroll.streaming import dormant, feed, hourly, refresh
 
 
 def _tables(spark: SparkSession, root: str) -> RetailTables:
@@ -392,9 +394,23 @@ def streaming_hourly_revenue_watermark(spark: SparkSession, root: str, target: s
     return spark.read.parquet(f"{target}/hourly").orderBy("hour_start")
 
 
+def dormant_customer_alerts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or fresh_dir(spark, "dormant-customers")
+    source = f"{root}/invoices*.parquet"
+    _run_to_end(dormant.dormant_customer_alerts(spark, source, f"{target}/alerts", f"{target}/_checkpoint"))
+    return spark.read.schema(dormant.ALERTS).parquet(f"{target}/alerts")
+
+
 # Approximate reports and learned models.
 
 
+def customer_overlap(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the daily customer summaries, then compare months by these alone."""
+    path = target or fresh_dir(spark, "customer-summaries")
+    overlap.daily_customer_summaries(_tables(spark, root)).write.mode("overwrite").parquet(path)
+    return overlap.customer_overlap(spark.read.parquet(path))
+
+
 def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_active_customers_by_month(_tables(spark, root))
 
@@ -463,6 +479,13 @@ def repeat_purchase_interval_by_segment(spark: SparkSession, root: str) -> DataF
     return customers.repeat_purchase_interval_by_segment(_tables(spark, root))
 
 
+def customer_country_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the history, so that later jobs can look up any date (``home_country.home_at``), and return it."""
+    path = target or fresh_dir(spark, "country-history")
+    home_country.customer_country_history(_tables(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_value_migration(spark: SparkSession, root: str) -> DataFrame:
     return migration.customer_value_migration(_tables(spark, root))
 
