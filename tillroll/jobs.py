@@ -18,6 +18,7 @@ from tillroll.plans import (
     approx,
     baskets,
     bridge,
+    corrections,
     customers,
     descriptions,
     forecast,
@@ -503,6 +504,12 @@ def reconcile_retail_feed(spark: SparkSession, root: str) -> DataFrame:
     return repair.reconcile_retail_feed(_staged_valid(spark, root), _tables(spark, root))
 
 
+def apply_feed_corrections(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply ``root``'s export to ``root``'s warehouse and store the result under ``target``."""
+    raw, target = clean.standardize_raw(read_raw_lines(spark, root)), target or fresh_dir(spark, "corrected")
+    return corrections.apply_feed_corrections(spark, raw, _tables(spark, root), target)
+
+
 def repair_stored_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store ``root``'s lines without reloads and orphans under ``target``, and the removed lines beside them."""
     return repair.repair_stored_lines(_tables(spark, root), target or fresh_dir(spark, "repaired"))
