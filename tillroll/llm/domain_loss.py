@@ -34,9 +34,13 @@ OWN = np.array([0.0, 1.0])  # a document's word is itself part of the background
 TEXTS = 1000  # taken at a time
 TOGETHER = 2_000_000  # words whose bigrams are counted in one place, about
 
+PLACE_BITS = 40  # of a row's number: its place in its partition
+PLACE_MASK = (1 << PLACE_BITS) - 1
+
 COUNTS = ["target", "background", "target_after", "background_after"]
 SENT = "place int, first long, word binary, before binary, owner binary, last binary, doc_id array<long>, words array<long>, target array<double>, background array<double>"
-SUMS = "row long, doc_id long, words long, target double, background double"
+SUMS = "first long, owner binary, target binary, background binary, doc_id array<long>, words array<long>"
+SCORES = "doc_id long, words long, target double, background double"
 
 
 @dataclass
@@ -84,6 +88,7 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """``doc_id``, ``words``, ``target_loss``, ``background_loss`` and ``difference`` per document.
 
+    ``docs`` must come from storage, as its rows are told apart by their place there.
     Losses are in nats per word, over the whole text.  A low difference means
     close to the target.  A text without words, null ones included, has null
     losses.  With an empty target or background, that side's model is uniform.
@@ -96,7 +101,7 @@ def cross_entropy_difference(
     shared = context.broadcast(frequent)
     sent = sides.mapInArrow(lambda batches: _send(batches, shared.value, places), SENT)
     sums = sent.repartitionById(places, F.col("place")).mapInArrow(lambda batches: _settle(batches, shared.value), SUMS)
-    found = sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("words", "target", "background")])
+    found = sums.repartition("first").sortWithinPartitions("first").mapInArrow(_add_up, SCORES)
     mean = {side: F.when(F.col("words") > 0, F.col(side) / F.col("words")) for side in ("target", "background")}
     return found.select(
         "doc_id", "words", mean["target"].alias("target_loss"), mean["background"].alias("background_loss"),
@@ -187,7 +192,7 @@ def _send(batches: Iterable[pa.RecordBatch], frequent: Frequent, places: int) ->
         ("doc_id", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
         ("target", pa.list_(pa.float64())), ("background", pa.list_(pa.float64())),
     ])
-    row = TaskContext.get().partitionId() << 40
+    row = TaskContext.get().partitionId() << PLACE_BITS
     following = frequent.following(frequent.after)
     listed = frequent.losses(frequent.together, frequent.single[frequent.pairs & 0xFFFFFFFF])
     for part in _slices(batches, TEXTS):
@@ -226,14 +231,20 @@ def _send(batches: Iterable[pa.RecordBatch], frequent: Frequent, places: int) ->
 
 
 def _settle(batches: Iterable[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """Count the bigrams that were sent here, and add up their losses by document."""
-    names = ["row", "doc_id", "words", "target", "background"]
+    """Count the bigrams that were sent here, and add up their losses by document.
+
+    The sums go back as they came, packed by the texts that were taken together.
+    """
+    schema = pa.schema([
+        ("first", pa.int64()), *[(c, pa.binary()) for c in ("owner", "target", "background")],
+        ("doc_id", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
+    ])
     packed: list[list[np.ndarray]] = [[], [], [], []]
     for batch in batches:
-        for first, word, before, owner, last, *scored in zip(*(c.to_pylist() for c in batch.columns[1:])):
+        for first, word, before, owner, last, doc_id, words, *sums in zip(*(c.to_pylist() for c in batch.columns[1:])):
             if word is None:
-                rows = first + np.frombuffer(owner, np.int32).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(x, t) for x, t in zip(scored, [pa.int64()] * 2 + [pa.float64()] * 2))], names)
+                row = [first, owner, *(np.array(x).tobytes() for x in sums), doc_id, words]
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
                 continue
             owner = np.cumsum(np.frombuffer(owner, np.int32), dtype=np.int64)
             arrays = (np.frombuffer(word, np.uint64), np.frombuffer(before, np.uint64), np.where(owner < 0, -1, first + owner), np.frombuffer(last, bool))
@@ -261,9 +272,34 @@ def _settle(batches: Iterable[pa.RecordBatch], frequent: Frequent) -> Iterator[p
         return
     losses = frequent.losses(together[pair], single[code]) + np.where(last[:, None], 0, following[code])
     begin = np.flatnonzero(np.diff(row, prepend=-1))  # the words of a document stand together
-    sums = np.add.reduceat(losses, begin, axis=0)
-    nothing = pa.nulls(len(begin), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.array(row[begin]), nothing, nothing, pa.array(sums[:, 0]), pa.array(sums[:, 1])], names)
+    sums, row = np.add.reduceat(losses, begin, axis=0), row[begin]
+    owner = (row & PLACE_MASK) % TEXTS
+    first = row - owner
+    for some in np.split(np.arange(len(row)), np.flatnonzero(np.diff(first)) + 1):
+        found = [first[some[0]], *(x[some].tobytes() for x in (owner.astype(np.int32), sums[:, 0], sums[:, 1])), None, None]
+        yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(found, schema)], schema=schema)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Losses of whole documents, from the sums that came back for the texts taken together."""
+    now, sums, docs = None, np.zeros((TEXTS, 2)), None
+
+    def scores() -> Iterator[pa.RecordBatch]:
+        if docs is not None:
+            owner, doc_id, words = docs
+            losses = [pa.array(x) for x in sums[owner].T]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(words, pa.int64()), *losses], ["doc_id", "words", "target", "background"])
+
+    for batch in batches:
+        for first, owner, target, background, doc_id, words in zip(*(c.to_pylist() for c in batch.columns)):
+            if first != now:
+                yield from scores()
+                now, docs = first, None
+                sums[:] = 0
+            owner = np.frombuffer(owner, np.int32)
+            np.add.at(sums, owner, np.stack([np.frombuffer(target), np.frombuffer(background)], axis=1))
+            docs = (owner, doc_id, words) if doc_id is not None else docs
+    yield from scores()
 
 
 def _by_side(codes: np.ndarray, background: np.ndarray, size: int) -> np.ndarray:
