@@ -152,3 +152,14 @@ def test_odd_and_empty_tables(spark, scratch_dir):
     assert domain_loss.cross_entropy_difference(docs, none).where("difference is null").count() == 4
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(spark, warc.write_archives(pages, f"{scratch_dir}/none", "page_id", "url", "html")).count() == 0
+
+
+def test_a_filter_on_documents_skips_stored_tokens(spark, scratch_dir):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    token_store.write_tokens(docs.coalesce(1), f"{scratch_dir}/ids", tokenizer_path("byte_bpe_50k.json"), 2)
+    found = token_store.read_tokens(spark, f"{scratch_dir}/ids").where("doc_id = 12345")
+    assert found.count() == 1
+    plan = found.select("doc_id", F.size("token_ids"))._jdf.queryExecution()
+    plan.toRdd().count()
+    read = plan.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < read <= 2 * token_store.ROW_INDEX_STRIDE  # other row groups are not decoded

@@ -10,16 +10,17 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 # Byte-level vocabularies write a byte as its Latin-1 character if that is
 # visible, and the others, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+SPACE = chr(BYTE_CHARACTERS[ord(" ")])
 
 # Places where both sides are certain to be separate pieces for a byte-level
 # tokenizer: around one space or line break between two words.
@@ -59,11 +60,12 @@ class TextEncoder(dict):
             self[word] = found = self[word[:-1]] + self[word[-1:]]
             return found
         if unfolded and text.lstrip(" ").isalpha():
-            # One piece: its merges are all that is left to do.
-            ids = [token.id for token in self.merges.tokenize(text.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            # One piece: its merges are all that is left to do.  Of ASCII words only the space is written differently.
+            spelled = text.replace(" ", SPACE) if text.isascii() else text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = [token.id for token in self.merges.tokenize(spelled)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str | None) -> bytes:

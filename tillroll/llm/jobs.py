@@ -89,6 +89,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.identify_languages(_table(spark, root, "documents")).select("doc_id", "identified.*")
 
 
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page, from its visible text, the language in its markup and its host."""
+    html = F.col("html")
+    pages = _table(spark, root, "pages").select(
+        "page_id",
+        F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ").alias("text"),
+        F.regexp_extract(html, r"(?is)<html\b[^>]*\slang\s*=\s*[\"']?([a-z-]+)", 1).alias("declared"),
+        F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1)), F.lit("")).alias("host"),
+    )
+    return language.identify_languages(pages, declared_col="declared", host_col="host").select("page_id", "declared", "host", "identified.*")
+
+
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into ORC files and index what the files hold."""
     path = fresh_dir(spark, "tokens")

@@ -23,18 +23,22 @@ from tillroll.llm.texts import in_slices, sums_by_text, text_bytes
 from tillroll.session import fresh_dir
 
 BUCKETS = 1 << 14
-LEAST = 5  # documents that must declare a language, however many there are in all
-SHARE = 1e-3  # of all declared documents, which is enough in a small table
+LEAST = 2  # documents that must declare a language, at any size of the table
+FOREIGN = 0.02  # share of a text's trigrams that follow the corpus at large instead of its language
 EVIDENCE = 50  # trigrams that count as independent, at most
 SMOOTHING = 20.0  # documents that the next wider level is worth
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed trigrams of all texts in one row, and where each text begins; 0 where none begins within a text."""
     data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
     wide = data.astype(np.uint32)
     grams = np.zeros(len(wide), np.int64)
     if len(wide) > 2:
         grams[:-2] = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(2654435761) >> np.uint32(18)
+    for back in (1, 2):
+        last = offsets[1:] - back
+        grams[last[last >= offsets[:-1]]] = 0
     return grams, offsets
 
 
@@ -67,7 +71,11 @@ def identify_languages(
         nothing = F.struct(F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
         return docs.withColumn(out, _decision(nothing, has_text))
     n = len(languages)
-    model = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS)).astype(np.float32)
+    # What no language is known for is equally likely in all of them, however much is known of each.
+    usual = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * BUCKETS)
+    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    model = np.log((1 - FOREIGN) * own + FOREIGN * usual).astype(np.float32)
+    model[:, 0] = 0  # no trigram
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("int")
@@ -75,10 +83,11 @@ def identify_languages(
         return pa.array(_likelihoods(texts, shared.value).argmax(axis=1), pa.int32())
 
     # What texts alone say, per host and declared language: summed before anything is joined.
-    votes = docs.where(has_text).select(host.alias("host"), declared.alias("declared"), likeliest(text).alias("number"))
+    votes = docs.select(host.alias("host"), declared.alias("declared"), F.when(has_text, likeliest(text)).alias("number"))
     path = fresh_dir(spark, "language-votes")
     votes.groupBy("host", "declared", "number").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
-    votes = spark.read.parquet(path)
+    every_host = spark.read.parquet(path).select("host").distinct()
+    votes = spark.read.parquet(path).where("number is not null")
     overall = np.zeros(n)
     declares = np.zeros((n + 1, n))  # the last row stands for no or an unknown declaration
     for said, number, count in votes.groupBy("declared", "number").agg(F.sum("n")).where(F.col("declared").isin(languages)).toLocalIterator():
@@ -88,7 +97,7 @@ def identify_languages(
     declares[:n] = np.log((declares[:n] + 0.5) / (declares[:n].sum(axis=0) + 0.5 * n))
     overall = (overall + 1) / (overall.sum() + n)
     path = fresh_dir(spark, "host-languages")
-    _host_votes(votes).write.parquet(path)
+    _host_votes(every_host, votes).write.parquet(path)
     hosts = spark.read.parquet(path)
 
     @F.arrow_udf("struct<language:string,probability:double>")
@@ -133,10 +142,12 @@ def _likelihoods(texts: pa.Array, model: np.ndarray) -> np.ndarray:
 
 
 def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Declared languages with enough documents, and their trigram counts over all of these documents."""
-    numbers = docs.where("declared is not null").groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
-    all_ = numbers.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(x[0] for x in numbers.where(F.col("n") >= min(LEAST, all_ * SHARE)).select("declared").collect())
+    """Declared languages with enough documents, and their trigram counts over all of these documents.
+
+    Only codes of two or three letters are languages, so there are never more than such codes.
+    """
+    numbers = docs.where(F.col("declared").rlike("^[a-z]{2,3}$")).groupBy("declared").agg(F.count(F.lit(1)).alias("n"))
+    languages = sorted(x[0] for x in numbers.where(F.col("n") >= LEAST).select("declared").collect())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +173,7 @@ def _count_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, counts
 
 
-def _host_votes(votes: DataFrame) -> DataFrame:
+def _host_votes(hosts: DataFrame, votes: DataFrame) -> DataFrame:
     """How many documents of each host, and of its address suffix, are in which language; only languages that occur."""
     votes = votes.where("host is not null").withColumn("suffix", address_suffix(F.col("host")))
 
@@ -170,7 +181,7 @@ def _host_votes(votes: DataFrame) -> DataFrame:
         counts = votes.where(F.col(key).isNotNull()).groupBy(key, "number").agg(F.sum("n").alias("n"))
         return counts.groupBy(key).agg(F.collect_list(F.struct("number", "n")).alias(f"_{key}_votes"))
 
-    hosts = listed("host").withColumn("suffix", address_suffix(F.col("host")))
+    hosts = hosts.where("host is not null").join(listed("host"), "host", "left").withColumn("suffix", address_suffix(F.col("host")))
     return hosts.join(listed("suffix"), "suffix", "left").select(F.col("host").alias("_host"), "_host_votes", "_suffix_votes")
 
 

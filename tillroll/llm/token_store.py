@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import text_encoder
+from tillroll.session import stored
 
 ROW_INDEX_STRIDE = 1000
 SCHEMA = "doc_id long, token_ids array<int>"
@@ -60,8 +61,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
 
-    The files follow each other in document order.  Only a few numbers per
-    document are shuffled, to add them up within each file.
+    The files follow each other in document order.  They are read once; a few
+    numbers per document are kept and added up within each file.
     """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +75,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 ["doc_id", "file", "n_tokens", "ids_crc32"],
             )
 
-    stored = read_tokens(spark, path).withColumn("file", F.input_file_name())
-    sizes = stored.mapInArrow(digest, "doc_id long, file string, n_tokens long, ids_crc32 long")
-    files = stored.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum(F.size("token_ids")).alias("size"))
+    tokens = read_tokens(spark, path).withColumn("file", F.input_file_name())
+    sizes = stored(tokens.mapInArrow(digest, "doc_id long, file string, n_tokens long, ids_crc32 long"), "token-index")
+    files = sizes.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("_before"))
     earlier = F.sum("n_tokens").over(
