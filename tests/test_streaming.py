@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.operators.clean import standardize_raw
 from tillroll.plans.load import load_retail_feed
 from tillroll.plans.sales import monthly_revenue
@@ -194,3 +195,25 @@ def test_a_small_batch_writes_few_rows_and_leaves_no_staging(spark, data_dir, sc
     for name in feed.MERGES:
         assert spark.read.parquet(f"{scratch_dir}/_state/{name}/batch=000000001").count() <= 20
     assert not [x for x in os.listdir(checkpoint_root(spark).removeprefix("file:")) if x.startswith("batch-lines")]
+
+
+@pytest.fixture
+def small_files(data_dir, scratch_dir):
+    """The sf0.001 tables, with the export as four files."""
+    root = f"{scratch_dir}/small-files"
+    os.makedirs(f"{root}/raw_lines.parquet")
+    _split_export(f"{data_dir}/sf0.001", f"{root}/raw_lines.parquet", 4)
+    for name in TABLE_NAMES:
+        os.symlink(f"{data_dir}/sf0.001/{name}.parquet", f"{root}/{name}.parquet")
+    return root
+
+
+def _batches(target):
+    return len([x for x in os.listdir(f"{target}/_checkpoint/commits") if x.isdigit()])
+
+
+def test_small_files_share_a_batch_of_the_load(spark, data_dir, scratch_dir, small_files):
+    target = f"{scratch_dir}/loaded"
+    counts = _rows(jobs.stream_retail_feed(spark, small_files, target))
+    assert counts == _rows(jobs.load_retail_feed(spark, f"{data_dir}/sf0.001"))
+    assert _batches(target) == 1

@@ -34,6 +34,9 @@ BatchHook = Callable[[SparkSession, str, int], None]
 # the number of files small.  Must stay the same while a stream lives.
 MERGE_EVERY = 100
 
+# Files are gathered into batches of about this size where no number of files is given.
+BATCH_BYTES = 128 * 1024 * 1024
+
 # How partial aggregates of the same key combine.
 MERGES = {
     "headers": (["invoice_no"], {"cust": F.min, "ctry": F.min, "invoice_date": F.min}),
@@ -116,13 +119,16 @@ def store_tables(spark: SparkSession, target: str) -> None:
     write_table(N.invoices_from(state(spark, target, "headers", last), countries), tables, "invoices", "overwrite")
 
 
-def raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw export folder as a stream of all-text lines, oldest files first."""
-    return (
-        spark.readStream.schema(RAW_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The raw export folder as a stream of all-text lines, oldest files first.
+
+    Every batch costs some seconds however few its lines.  With ``None`` files per
+    batch, small files share batches of ``BATCH_BYTES``.
+    """
+    lines = spark.readStream.schema(RAW_LINES)
+    if files_per_batch is None:
+        return lines.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+    return lines.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def stream_retail_feed(
@@ -130,7 +136,7 @@ def stream_retail_feed(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     after_batch: BatchHook | None = None,
     available_now: bool = True,
 ):

@@ -48,7 +48,7 @@ def hourly_sales(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
 
 
 def streaming_hourly_revenue_watermark(
-    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "2 hours", files_per_batch: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = "2 hours", files_per_batch: int | None = 1
 ):
     """Append each closed hour to a Parquet sink at ``output`` (exactly once via the checkpoint)."""
     return (

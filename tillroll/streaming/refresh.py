@@ -42,7 +42,7 @@ def update_monthly_revenue(spark: SparkSession, target: str, batch_id: int) -> N
 
 
 def streaming_monthly_revenue(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = 1
 ):
     """Stream the export into ``target`` and keep ``target/monthly_revenue`` current after every batch.
 
@@ -53,7 +53,7 @@ def streaming_monthly_revenue(
 
 
 def rfm_incremental_refresh(
-    spark: SparkSession, source: str, warehouse: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, warehouse: str, checkpoint: str, files_per_batch: int | None = 1
 ):
     """Merge each micro-batch of the export into ``warehouse`` and rewrite its RFM segments.
 
