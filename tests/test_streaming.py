@@ -217,3 +217,10 @@ def test_small_files_share_a_batch_of_the_load(spark, data_dir, scratch_dir, sma
     counts = _rows(jobs.stream_retail_feed(spark, small_files, target))
     assert counts == _rows(jobs.load_retail_feed(spark, f"{data_dir}/sf0.001"))
     assert _batches(target) == 1
+
+
+def test_small_files_share_a_batch_of_the_hourly_report(spark, data_dir, scratch_dir, small_files):
+    target = f"{scratch_dir}/hours"
+    hours = _rows(jobs.streaming_hourly_revenue_watermark(spark, small_files, target))
+    assert hours == _rows(jobs.streaming_hourly_revenue_watermark(spark, f"{data_dir}/sf0.001"))
+    assert _batches(target) <= 2  # the last one only closes hours
