@@ -93,3 +93,14 @@ def test_no_lines_give_no_sequences(spark, data_dir):
     nothing = RetailTables(products=t.products, invoices=t.invoices, invoice_items=t.invoice_items.limit(0))
     assert purchase_sequences(nothing).count() == 0
     assert price_response(nothing).count() == 0
+
+
+def test_similar_texts_are_never_gathered_for_a_broadcast(spark, capsys):
+    from tillroll.operators.spelling import similar_texts
+
+    # Made-up descriptions; Spark takes a table this small for one that fits everywhere.
+    texts = spark.createDataFrame([("RED MUG",), ("RED MUGS",), ("BLUE BOWL",)], "text string")
+    pairs = similar_texts(texts, "text", 2)
+    assert [tuple(r) for r in pairs.collect()] == [("RED MUG", "RED MUGS", 1)]
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -42,6 +42,7 @@ def similar_texts(texts: DataFrame, column: str, max_edits: int) -> DataFrame:
                 fits = (length >= 0) & (at >= 0) & (at + size <= F.col("size"))
                 sought.append(F.when(fits, F.struct(length.alias("length"), F.lit(i).alias("part"), piece("text", at, size).alias("piece"))))
     sought = texts.select(F.col("text").alias("b"), F.inline(F.array_distinct(F.array_compact(F.array(*sought)))))
-    pairs = kept.join(sought, ["length", "part", "piece"]).where((F.col("length") < F.length("b")) | (F.col("a") < F.col("b")))
+    # A stored text takes little room, its many parts do not: neither side may be sent whole to every task.
+    pairs = kept.join(sought.hint("merge"), ["length", "part", "piece"]).where((F.col("length") < F.length("b")) | (F.col("a") < F.col("b")))
     edits = F.levenshtein("a", "b", max_edits)
     return pairs.select("a", "b", edits.alias("edits")).where("edits >= 0").distinct()

@@ -22,6 +22,8 @@ def similar_descriptions(t: RetailTables, max_edits: int = 2) -> DataFrame:
     used = stored(used, "descriptions")
     texts = stored(used.groupBy("text").agg(F.sum("n").alias("lines")), "description-texts")
     pairs = stored(similar_texts(texts, "text", max_edits), "similar-descriptions")
+    # All three grow with the table and are far larger in memory than stored, so none is broadcast.
+    used, texts, pairs = used.hint("merge"), texts.hint("merge"), pairs.hint("merge")
     # Looked up by code and text, so the many codes of a common text ("?") never multiply.
     codes = pairs.join(used.select("code", F.col("text").alias("a")), "a").join(
         used.select("code", F.col("text").alias("b")), ["code", "b"], "left_semi"
@@ -31,7 +33,7 @@ def similar_descriptions(t: RetailTables, max_edits: int = 2) -> DataFrame:
         texts.select(F.col("text").alias("b"), F.col("lines").alias("b_lines")), "b"
     )
     first = (F.col("a_lines") < F.col("b_lines")) | ((F.col("a_lines") == F.col("b_lines")) & (F.col("a") > F.col("b")))
-    return counted.join(both, ["a", "b"], "left").select(
+    return counted.join(both.hint("merge"), ["a", "b"], "left").select(
         F.when(first, F.col("a")).otherwise(F.col("b")).alias("description"),
         F.when(first, F.col("b")).otherwise(F.col("a")).alias("similar_to"),
         "edits",
