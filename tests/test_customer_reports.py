@@ -96,8 +96,6 @@ def test_no_lines_give_no_sequences(spark, data_dir):
 
 
 def test_similar_texts_are_never_gathered_for_a_broadcast(spark, capsys):
-    from tillroll.operators.spelling import similar_texts
-
     # Made-up descriptions; Spark takes a table this small for one that fits everywhere.
     texts = spark.createDataFrame([("RED MUG",), ("RED MUGS",), ("BLUE BOWL",)], "text string")
     pairs = similar_texts(texts, "text", 2)

@@ -224,3 +224,11 @@ def test_small_files_share_a_batch_of_the_hourly_report(spark, data_dir, scratch
     hours = _rows(jobs.streaming_hourly_revenue_watermark(spark, small_files, target))
     assert hours == _rows(jobs.streaming_hourly_revenue_watermark(spark, f"{data_dir}/sf0.001"))
     assert _batches(target) <= 2  # the last one only closes hours
+
+
+def test_small_files_share_a_batch_of_the_monthly_report(spark, scratch_dir, small_files):
+    target = f"{scratch_dir}/months"
+    months = _rows(jobs.streaming_monthly_revenue(spark, small_files, target))
+    jobs.load_retail_feed(spark, small_files, f"{scratch_dir}/loaded")
+    assert months == _rows(monthly_revenue(read_tables(spark, f"{scratch_dir}/loaded")))
+    assert _batches(target) == 1
