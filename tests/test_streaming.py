@@ -232,3 +232,12 @@ def test_small_files_share_a_batch_of_the_monthly_report(spark, scratch_dir, sma
     jobs.load_retail_feed(spark, small_files, f"{scratch_dir}/loaded")
     assert months == _rows(monthly_revenue(read_tables(spark, f"{scratch_dir}/loaded")))
     assert _batches(target) == 1
+
+
+def test_small_files_share_a_batch_of_the_segments(spark, scratch_dir, small_files):
+    from tillroll.plans.rfm import rfm_segments
+
+    target = f"{scratch_dir}/segments"
+    segments = _rows(jobs.rfm_incremental_refresh(spark, small_files, target))
+    assert segments == _rows(rfm_segments(read_tables(spark, target)))
+    assert _batches(target) == 1

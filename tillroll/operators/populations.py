@@ -72,15 +72,16 @@ def sales_sums(items: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_invoice(t: RetailTables) -> DataFrame:
+def sales_by_invoice(t: RetailTables, sums: DataFrame | None = None) -> DataFrame:
     """Sales at invoice grain: one row per live invoice with at least one sales line.
 
     Lines are summed per invoice before the join, so the shuffle carries one
     partial row per invoice and map task rather than every line, and a very
     large invoice is combined map-side.  Every revenue report starts here.
+    ``sums`` are the ``sales_sums`` of all lines, where they are stored already.
     """
     headers = live_invoices(t).select("invoice_no", "customer_id", "country_id", "invoice_date")
-    return headers.join(sales_sums(t.invoice_items), "invoice_no").select(
+    return headers.join(sales_sums(t.invoice_items) if sums is None else sums, "invoice_no").select(
         "invoice_no", "customer_id", "country_id", "invoice_date", "lines", "units", "revenue"
     )
 

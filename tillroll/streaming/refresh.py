@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import cancellation_flag, standardize_raw, valid_lines
+from tillroll.operators.populations import sales_by_invoice, sales_sums
 from tillroll.plans.load import copy_warehouse, merge_into_warehouse
 from tillroll.plans.rfm import rfm_segments
 from tillroll.plans.sales import monthly_totals, with_order_value
-from tillroll.schema import REPORT_MONEY, read_tables
+from tillroll.schema import REPORT_MONEY, read_tables, table_path
 from tillroll.session import staged
 from tillroll.streaming.feed import raw_stream, state, stream_retail_feed
 
@@ -52,6 +53,17 @@ def streaming_monthly_revenue(
     return stream_retail_feed(spark, source, target, checkpoint, files_per_batch, update_monthly_revenue)
 
 
+def _add_sales(spark: SparkSession, warehouse: str, partition: str) -> None:
+    """Store the sales per invoice of one partition of invoice_items, whose lines then need no second reading."""
+    items = spark.read.parquet(f"{table_path(warehouse, 'invoice_items')}/batch={partition}")
+    sales_sums(items).write.mode("overwrite").parquet(f"{warehouse}/_state/sales/batch={partition}")
+
+
+def _stored_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("lines", "units", "revenue")]
+    return spark.read.parquet(f"{warehouse}/_state/sales").groupBy("invoice_no").agg(*sums)
+
+
 def rfm_incremental_refresh(
     spark: SparkSession, source: str, warehouse: str, checkpoint: str, files_per_batch: int | None = 1
 ):
@@ -60,15 +72,20 @@ def rfm_incremental_refresh(
     Each batch is merged as the incremental load does (stored keyed rows win,
     lines appended to the batch's own partition of invoice_items); then
     ``warehouse/rfm_segments`` is recomputed, since quintiles are global and
-    any customer's score can move when others buy.
+    any customer's score can move when others buy.  It follows from the headers
+    and the stored sales per invoice, so earlier lines are not summed again.
+    ``prepare_refresh_warehouse`` must have made ``warehouse``.
     """
+    spark.read.parquet(f"{warehouse}/_state/sales/batch=stored")  # fails here rather than leave out the stored sales
     output = f"{warehouse}/rfm_segments"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:09d}"
         with staged(valid_lines(standardize_raw(batch)), "batch-lines") as valid:
             merge_into_warehouse(spark, valid, warehouse, items_partition=tag)
-        rfm_segments(read_tables(spark, warehouse)).write.mode("overwrite").parquet(output)
+        _add_sales(spark, warehouse, tag)
+        stored = read_tables(spark, warehouse)
+        rfm_segments(stored, sales=sales_by_invoice(stored, _stored_sales(spark, warehouse))).write.mode("overwrite").parquet(output)
 
     return (
         raw_stream(spark, source, files_per_batch)
@@ -82,6 +99,7 @@ def rfm_incremental_refresh(
 def prepare_refresh_warehouse(spark: SparkSession, stored_root: str, warehouse: str) -> None:
     """Copy a stored warehouse to ``warehouse`` in the layout the refresh job appends to."""
     copy_warehouse(spark, stored_root, warehouse, items_partition="stored")
+    _add_sales(spark, warehouse, "stored")
 
 
 # Reference SQL (DuckDB) over a view raw_lines: the monthly sales report on the
