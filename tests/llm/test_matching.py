@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.decontaminate import benchmark_leaks, common_in_order, word_places
+from tillroll.llm.decontaminate import _latent_passages, _numbers, alike_windows, benchmark_leaks, common_in_order, word_places
 from tillroll.llm.ngram_join import fewest_matches, similar_texts
+from tillroll.llm.texts import split_words
 from tillroll.llm.vector_search import top_inner_products
 
 DOCS = "doc_id long, text string, label string, n int"
@@ -106,6 +108,21 @@ def test_every_verbatim_passage_of_a_large_benchmark_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()} == {(i, i) for i in range(400)}
 
 
+def test_the_latent_space_alone_finds_most_passages_of_a_large_benchmark(spark):
+    rng = random.Random(8)
+    common = ["".join(rng.choices("abcdefg", k=4)) for _ in range(1500)]
+    items = [" ".join(rng.choices(common, k=rng.choice([12, 25, 60, 150]))) for _ in range(2000)]
+    texts = [" ".join([*rng.choices(common, k=rng.randrange(90)), items[i], *rng.choices(common, k=70)]) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(i, x, None) for i, x in enumerate(items)], "item_id long, text string, answer string")
+    known = _latent_passages(docs, bench, 0.7)
+    text = split_words(pa.array(texts))
+    doc, item, _ = alike_windows(text, _numbers(text, known.vocabulary), known)
+    found = {*zip(doc.tolist(), item.tolist())}
+    assert sum((i, i) in found for i in range(300)) >= 0.9 * 300
+    assert len(found) < 0.02 * 300 * 2000  # few others have to be checked
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(50):
