@@ -16,6 +16,15 @@ from tillroll.session import checkpoint_root
 _WIDE = T.DecimalType(19, 0)
 
 
+def codes_by_invoice(t: RetailTables) -> DataFrame:
+    """Each code on each live invoice, once.
+
+    Few lines repeat, so they are dealt out before repeats are dropped: no task
+    holds all lines of a large file.
+    """
+    return P.live_lines(t).select("invoice_no", "stock_code").repartition("invoice_no", "stock_code").distinct()
+
+
 def products_bought_together(t: RetailTables, min_pct: int = 1) -> DataFrame:
     """Ordered pairs of real products found together in at least ``min_pct`` percent of baskets.
 
@@ -24,8 +33,7 @@ def products_bought_together(t: RetailTables, min_pct: int = 1) -> DataFrame:
     which bounds the number of frequent ones whatever the number of baskets.
     """
     checkpoint_root(t.invoice_items.sparkSession)
-    held = P.live_lines(t).select("invoice_no", "stock_code").distinct()
-    held = P.only_real_products(held, t).withColumn("code", fold(F.col("stock_code"))).checkpoint()
+    held = P.only_real_products(codes_by_invoice(t), t).withColumn("code", fold(F.col("stock_code"))).checkpoint()
     total = held.agg(F.count_distinct("invoice_no")).scalar()
     spelling = held.select("code", "stock_code").distinct().groupBy("code").agg(F.min("stock_code").alias("stock_code"))
     contents = held.select("invoice_no", "code").distinct()
