@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll.operators import repair
 from tillroll.plans.baskets import codes_by_invoice
 from tillroll.schema import INVOICE_ITEMS, INVOICES, RetailTables
 
@@ -27,3 +28,15 @@ def test_lines_are_dealt_out_before_they_are_combined(spark, tables, report):
     plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan
     assert "HashAggregate" not in plan.rpartition("REPARTITION_BY_COL")[2]
+
+
+def test_only_doubtful_invoices_are_compared_line_by_line(tables, monkeypatch):
+    compared, reloaded_lines = [], repair.reloaded_lines
+
+    def watched(items):
+        compared.append({r.invoice_no for r in items.collect()})
+        return reloaded_lines(items)
+
+    monkeypatch.setattr(repair, "reloaded_lines", watched)
+    assert {r.item_id for r in repair.removable_lines(tables).collect()} == {40, 41, 42, 43}
+    assert compared == [{"3"}]

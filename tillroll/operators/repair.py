@@ -17,6 +17,7 @@ from tillroll.operators.normalize import BUILD_INVOICE_ITEMS_SQL, BUILD_INVOICES
 from tillroll.operators.normalize import build_countries, build_invoices, typed_items
 from tillroll.operators.ranking import rank_within
 from tillroll.schema import INVOICE_ITEMS, RetailTables, conform
+from tillroll.session import stored
 
 # A line's content: everything but its id and its invoice.
 CONTENT = ("stock_code", "description", "quantity", "unit_price", "line_total")
@@ -116,13 +117,26 @@ def reloaded_lines(items: DataFrame) -> DataFrame:
 
 def removable_lines(t: RetailTables) -> DataFrame:
     """Stored lines to take out, with all columns and the reason: 'no invoice' or 'reload'."""
-    known = t.invoices.select("invoice_no")
-    orphans = t.invoice_items.join(known, "invoice_no", "left_anti").withColumn("reason", F.lit("no invoice"))
-    owned = t.invoice_items.join(known, "invoice_no", "left_semi")
+    known = t.invoices.select("invoice_no").distinct()
+    sound = known.join(_repeating_invoices(t.invoice_items), "invoice_no", "left").where("repeats is null").select("invoice_no")
+    # Most invoices are sound, so their lines leave in one join and only the others are looked at further.
+    doubtful = stored(t.invoice_items.join(sound, "invoice_no", "left_anti"), "doubtful-lines")
+    orphans = doubtful.join(known, "invoice_no", "left_anti").withColumn("reason", F.lit("no invoice"))
+    owned = doubtful.join(known, "invoice_no", "left_semi")
     again = owned.join(reloaded_lines(owned), "item_id", "left_semi").withColumn("reason", F.lit("reload"))
     return orphans.unionByName(again)
 
 
+def _repeating_invoices(items: DataFrame) -> DataFrame:
+    """``invoice_no`` and ``repeats`` of invoices in which every line may occur more than once.
+
+    Lines are told apart by a short hash, so an invoice may be named wrongly but none is missed.
+    """
+    lines = items.select("invoice_no", F.xxhash64(*CONTENT).alias("content"))
+    counts = lines.repartition("invoice_no", "content").groupBy("invoice_no", "content").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("invoice_no").agg(F.min("n").alias("repeats")).where("repeats > 1")
+
+
 def repair_stored_lines(t: RetailTables, target: str) -> DataFrame:
     """Write the removed lines to ``target/removed_items`` and the others to ``target/invoice_items.parquet``.
 
