@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.operators import repair
+from tillroll.operators import clean, quality, repair
 from tillroll.plans.baskets import codes_by_invoice
-from tillroll.schema import INVOICE_ITEMS, INVOICES, RetailTables
+from tillroll.schema import INVOICE_ITEMS, INVOICES, RAW_LINES, RetailTables
 
 
 @pytest.fixture
@@ -20,9 +20,11 @@ def tables(spark):
     )
 
 
-@pytest.mark.parametrize("report", ["baskets"])
+@pytest.mark.parametrize("report", ["raw", "items", "baskets"])
 def test_lines_are_dealt_out_before_they_are_combined(spark, tables, report):
     found = {
+        "raw": lambda: quality.duplicate_line_report(clean.standardize_raw(spark.createDataFrame([], RAW_LINES))),
+        "items": lambda: quality.reloaded_item_report(tables.invoice_items),
         "baskets": lambda: codes_by_invoice(tables),
     }[report]()
     plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
